@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile import duckdb_sql as S
 from turnstile.functions import ACCESS_DISTRIBUTIONS, EVENT_NAMES, EVENT_TYPES, PER_VENUE
 from turnstile.sources.schemas import (
     PARTNER_CAPACITY,
@@ -203,3 +204,97 @@ def quality_report(
     ]
     report = reduce(DataFrame.unionByName, parts)
     return report.select("table_name", "check_name", "violations", (F.col("violations") == 0).alias("passed"))
+
+
+# Plain-SQL statements of the checks, for tests (see turnstile.duckdb_sql).
+def _not_null_sql() -> str:
+    sources = {REGISTER: "keyed", POLICIES: POLICIES, VENUE_CAPACITY: VENUE_CAPACITY, PARTNER_CAPACITY: PARTNER_CAPACITY}
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS violations FROM {sources[t]}"
+        for t, cols in NOT_NULL_COLUMNS.items()
+        for c in cols
+    ]
+    return S.with_ctes(S.KEYED_EVENTS, "\nUNION ALL\n".join(parts))
+
+
+def _accepted_sql() -> str:
+    sources = {REGISTER: "keyed", POLICIES: POLICIES}
+    parts = []
+    for t, c, values in ACCEPTED_VALUES:
+        listed = ", ".join(f"'{v}'" for v in values)
+        parts.append(
+            f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, CAST(count(*) AS BIGINT) AS violations "
+            f"FROM {sources[t]} WHERE {c} IS NOT NULL AND {c} NOT IN ({listed}) GROUP BY {c}"
+        )
+    return S.with_ctes(S.KEYED_EVENTS, "\nUNION ALL\n".join(parts))
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()
+CHECK_ACCEPTED_VALUES_SQL = _accepted_sql()
+CHECK_VENUE_CAPACITY_NON_NEGATIVE_SQL = """SELECT DISTINCT date AS capacity_date_utc, venue_id, capacity_adults
+FROM venue_daily_capacity WHERE capacity_adults < 0"""
+CHECK_PARTNER_CAPACITY_NON_NEGATIVE_SQL = """SELECT DISTINCT date AS capacity_date_utc, partner_id, capacity_adults
+FROM partner_daily_capacity WHERE capacity_adults < 0"""
+CHECK_USAGE_NON_NEGATIVE_SQL = S.with_ctes(
+    S.FACT, "SELECT * FROM fact WHERE unique_checkins < 0 OR total_checkins < 0 OR peak_usage < 0"
+)
+CHECK_REVOLVING_HAS_POLICY_SQL = S.with_ctes(
+    S.FACT,
+    """SELECT DISTINCT f.local_date, f.venue_id FROM fact f
+       WHERE f.is_revolving AND f.venue_id IS NOT NULL
+         AND NOT EXISTS (SELECT 1 FROM venue_daily_policies p
+                         WHERE p.is_revolving AND p.date = f.local_date AND p.venue_id = f.venue_id)""",
+)
+CHECK_REVOLVING_HAS_CAPACITY_SQL = S.with_ctes(
+    S.FACT,
+    """SELECT f.local_date, f.partner_id, f.venue_id, f.total_checkins, f.peak_usage FROM fact f
+       WHERE f.is_revolving AND f.access_distribution = 'per-venue' AND f.total_checkins > 0
+         AND NOT EXISTS (SELECT 1 FROM venue_daily_capacity c
+                         WHERE c.date = f.local_date AND c.venue_id = f.venue_id)""",
+)
+CHECK_NO_PEAK_WHEN_NON_REVOLVING_SQL = S.with_ctes(
+    S.FACT,
+    """SELECT local_date, partner_id, venue_id, access_distribution, peak_usage FROM fact
+       WHERE NOT is_revolving AND peak_usage > 0""",
+)
+CHECK_EXCESS_NON_NEGATIVE_SQL = S.with_ctes(
+    S.FACT,
+    """SELECT local_date, partner_id, venue_id, is_revolving, access_distribution, capacity, excess_usage
+       FROM fact WHERE excess_usage < 0""",
+)
+CHECK_UTILIZATION_NON_NEGATIVE_SQL = S.with_ctes(
+    S.FACT,
+    """SELECT local_date, partner_id, venue_id, is_revolving, access_distribution, capacity, capacity_utilization
+       FROM fact WHERE capacity_utilization < 0""",
+)
+
+
+def _report_sql() -> str:
+    parts = [
+        f"SELECT table_name, 'not_null_' || column_name AS check_name, violations FROM ({CHECK_NOT_NULL_SQL})",
+        "SELECT t.table_name, 'accepted_values_' || t.column_name AS check_name, "
+        "CAST(coalesce(sum(a.violations), 0) AS BIGINT) AS violations FROM (VALUES "
+        + ", ".join(f"('{t}', '{c}')" for t, c, _ in ACCEPTED_VALUES)
+        + f") t(table_name, column_name) LEFT JOIN ({CHECK_ACCEPTED_VALUES_SQL}) a "
+        "ON a.table_name = t.table_name AND a.column_name = t.column_name GROUP BY t.table_name, t.column_name",
+    ]
+    counted = [
+        (VENUE_CAPACITY, "venue_capacity_non_negative", CHECK_VENUE_CAPACITY_NON_NEGATIVE_SQL),
+        (PARTNER_CAPACITY, "partner_capacity_non_negative", CHECK_PARTNER_CAPACITY_NON_NEGATIVE_SQL),
+        (FACT, "usage_non_negative", CHECK_USAGE_NON_NEGATIVE_SQL),
+        (FACT, "revolving_has_policy", CHECK_REVOLVING_HAS_POLICY_SQL),
+        (FACT, "revolving_has_capacity", CHECK_REVOLVING_HAS_CAPACITY_SQL),
+        (FACT, "no_peak_when_non_revolving", CHECK_NO_PEAK_WHEN_NON_REVOLVING_SQL),
+        (FACT, "excess_non_negative", CHECK_EXCESS_NON_NEGATIVE_SQL),
+        (FACT, "utilization_non_negative", CHECK_UTILIZATION_NON_NEGATIVE_SQL),
+    ]
+    parts += [
+        f"SELECT '{t}' AS table_name, '{n}' AS check_name, CAST(count(*) AS BIGINT) AS violations FROM ({q})"
+        for t, n, q in counted
+    ]
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT table_name, check_name, violations, violations = 0 AS passed FROM (\n{body}\n)"
+
+
+QUALITY_REPORT_SQL = _report_sql()
