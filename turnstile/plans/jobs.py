@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.functions import ACROSS_LOCATIONS, PER_VENUE
+from turnstile.operators import audits as A
+from turnstile.operators import history as H
 from turnstile.operators import quality as Q
 from turnstile.operators import staging
 from turnstile.operators.dimensions import dim_partners as _dim_partners
@@ -172,3 +174,67 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
         build.fact,
     )
     return _publish_one(spark, "quality_report", report)
+
+
+# --- audits ----------------------------------------------------------------------
+
+
+def events_without_policy(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw = _raw(spark, input_dir)
+    return A.events_without_policy(staging.first_wins(raw.register), raw.policies)
+
+
+def conflicting_policy_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    return A.conflicting_policy_rows(_raw(spark, input_dir).policies)
+
+
+def conflicting_capacity_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw = _raw(spark, input_dir)
+    return A.conflicting_capacity_rows(raw.venue_capacity, raw.partner_capacity)
+
+
+def duplicate_event_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    return A.duplicate_event_ids(_raw(spark, input_dir).register)
+
+
+def quarantine_register(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the clean register and the quarantine table together; return the
+    quarantined rows' (file_row, _id, reason)."""
+    clean, bad = A.quarantine_register(_raw(spark, input_dir).register)
+    store = warehouse(spark)
+    store.publish({"venue_register_clean": clean, "venue_register_quarantine": bad})
+    return store.read("venue_register_quarantine").select("file_row", "_id", "reason")
+
+
+def late_arriving_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    return A.late_arriving_events(staging.first_wins(_raw(spark, input_dir).register))
+
+
+def capacity_coverage_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw = _raw(spark, input_dir)
+    return A.capacity_coverage_gaps(raw.policies, raw.venue_capacity, raw.partner_capacity)
+
+
+def venue_presence(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw = _raw(spark, input_dir)
+    return A.venue_presence(staging.first_wins(raw.register), raw.policies, raw.venue_capacity)
+
+
+def cross_midnight_policy_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw = _raw(spark, input_dir)
+    return A.cross_midnight_policy_mismatch(staging.first_wins(raw.register), raw.policies)
+
+
+def idle_capacity_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw = _raw(spark, input_dir)
+    build = build_fact(raw)
+    return A.idle_capacity_days(raw.venue_capacity, build.fact, raw.policies, build.events)
+
+
+def policy_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _publish_one(spark, "policy_history", H.policy_history(_raw(spark, input_dir).policies))
+
+
+def capacity_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw = _raw(spark, input_dir)
+    return H.capacity_change_log(raw.venue_capacity, raw.partner_capacity)
