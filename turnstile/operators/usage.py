@@ -121,23 +121,26 @@ def policy_pairs(
     )
 
 
-def _bucket(ts: Column, minutes: int) -> Column:
+def time_bucket(ts: Column, minutes: int) -> Column:
     """Minute-of-epoch bucket of a `timestamp_ntz`, free of session time zone."""
     day = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
     minute = day * 1440 + F.hour(ts) * 60 + F.minute(ts)
     return F.floor(minute / F.lit(minutes)).cast("long")
 
 
-def running_peaks(
+def bucket_summaries(
     pairs: DataFrame,
     keys: tuple[str, ...] = GROUP_KEYS,
     bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
     descending_ties: bool = False,
 ) -> DataFrame:
-    """Per group of `keys`: peak_usage (largest running sum of `delta` after each
-    pair, ordered by `ts` then delta) and enters (pairs with delta +1).
+    """Per group of `keys` and time bucket: the bucket's sum of `delta`, its highest
+    running sum counted from the bucket start (`_peak`), its enters and leaves,
+    and the running sum at the bucket start (`_opening`).
 
-    `descending_ties=True` orders simultaneous pairs enters first instead.
+    Pairs are ordered by `ts` then delta (ascending, i.e. leaves first on ties;
+    `descending_ties=True` puts enters first). Each bucket is sorted on its own,
+    and only the bucket summaries (at most one per bucket) are ordered per group.
     """
     tie = F.col("delta").desc() if descending_ties else F.col("delta").asc()
     bkeys = [*keys, "_bucket"]
@@ -147,18 +150,33 @@ def running_peaks(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     buckets = (
-        pairs.withColumn("_bucket", _bucket(F.col("ts"), bucket_minutes))
+        pairs.withColumn("_bucket", time_bucket(F.col("ts"), bucket_minutes))
         .withColumn("_run", F.sum("delta").over(in_bucket))
         .groupBy(*bkeys)
         .agg(
             F.sum("delta").alias("_sum"),
             F.max("_run").alias("_peak"),
-            F.sum(F.when(F.col("delta") == 1, 1).otherwise(0)).alias("_enters"),
+            F.count_if(F.col("delta") == 1).alias("_enters"),
+            F.count_if(F.col("delta") == -1).alias("_leaves"),
         )
     )
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return buckets.withColumn("_opening", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+
+
+def running_peaks(
+    pairs: DataFrame,
+    keys: tuple[str, ...] = GROUP_KEYS,
+    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+    descending_ties: bool = False,
+) -> DataFrame:
+    """Per group of `keys`: peak_usage (largest running sum of `delta` after each
+    pair, ordered by `ts` then delta) and enters (pairs with delta +1).
+
+    The peak is max(opening + bucket peak) over the group's buckets.
+    """
     return (
-        buckets.withColumn("_opening", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+        bucket_summaries(pairs, keys, bucket_minutes, descending_ties)
         .groupBy(*keys)
         .agg(
             F.max(F.col("_opening") + F.col("_peak")).cast("long").alias("peak_usage"),

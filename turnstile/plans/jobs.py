@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.functions import ACROSS_LOCATIONS, PER_VENUE
+from turnstile.operators import analytics as R
 from turnstile.operators import audits as A
 from turnstile.operators import history as H
 from turnstile.operators import quality as Q
@@ -238,3 +239,98 @@ def policy_history(spark: SparkSession, input_dir: str) -> DataFrame:
 def capacity_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
     raw = _raw(spark, input_dir)
     return H.capacity_change_log(raw.venue_capacity, raw.partner_capacity)
+
+
+# --- reports ---------------------------------------------------------------------
+
+
+def _keyed(spark: SparkSession, input_dir: str) -> tuple[RawTables, DataFrame]:
+    raw = _raw(spark, input_dir)
+    return raw, staging.first_wins(raw.register)
+
+
+def event_occupancy_trace(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw, ev = _keyed(spark, input_dir)
+    return R.event_occupancy_trace(ev, raw.policies)
+
+
+def hourly_occupancy_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw, ev = _keyed(spark, input_dir)
+    return R.hourly_occupancy_profile(ev, raw.policies)
+
+
+def shared_vs_venue_peaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw, ev = _keyed(spark, input_dir)
+    return R.shared_vs_venue_peaks(ev, raw.policies)
+
+
+def tie_sensitivity_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw, ev = _keyed(spark, input_dir)
+    return R.tie_sensitivity_report(ev, raw.policies)
+
+
+def visit_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.visit_sessions(_keyed(spark, input_dir)[1])
+
+
+def visit_duration_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.visit_duration_stats(R.visit_sessions(_keyed(spark, input_dir)[1]))
+
+
+def weekday_hour_heatmap(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.weekday_hour_heatmap(_keyed(spark, input_dir)[1])
+
+
+def new_vs_returning_visitors(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.new_vs_returning_visitors(_keyed(spark, input_dir)[1])
+
+
+def member_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw, ev = _keyed(spark, input_dir)
+    return R.member_activity(ev, raw.policies)
+
+
+def monthly_partner_reach(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw, ev = _keyed(spark, input_dir)
+    return R.monthly_partner_reach(ev, raw.policies)
+
+
+def cross_partner_members(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw, ev = _keyed(spark, input_dir)
+    return R.cross_partner_members(ev, raw.policies)
+
+
+def frequent_visitors_topk(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.frequent_visitors_topk(_keyed(spark, input_dir)[1])
+
+
+def event_source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.event_source_mix(_keyed(spark, input_dir)[1])
+
+
+def venue_daily_flow(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.venue_daily_flow(_keyed(spark, input_dir)[1])
+
+
+def partner_daily_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.partner_daily_rollup(fact_frame(spark, input_dir))
+
+
+def venue_monthly_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.venue_monthly_summary(fact_frame(spark, input_dir))
+
+
+def rolling_utilization_7d(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.rolling_utilization_7d(fact_frame(spark, input_dir))
+
+
+def top_venues_by_excess(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.top_venues_by_excess(fact_frame(spark, input_dir))
+
+
+def over_capacity_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.over_capacity_streaks(fact_frame(spark, input_dir))
+
+
+def utilization_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.utilization_percentiles(fact_frame(spark, input_dir))
