@@ -8,7 +8,10 @@ read back from storage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.functions import ACROSS_LOCATIONS, PER_VENUE
 from turnstile.operators import analytics as R
@@ -19,7 +22,10 @@ from turnstile.operators import staging
 from turnstile.operators.dimensions import dim_partners as _dim_partners
 from turnstile.operators.dimensions import dim_venues as _dim_venues
 from turnstile.operators.usage import daily_usage
+from turnstile.plans import refresh
 from turnstile.plans.fact import build_fact
+from turnstile.sources import jdbc
+from turnstile.sources.schemas import FACT_SCHEMA
 from turnstile.sources.store import TableStore, workspace
 from turnstile.sources.tables import RawTables, read_inputs
 
@@ -334,3 +340,32 @@ def over_capacity_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def utilization_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.utilization_percentiles(fact_frame(spark, input_dir))
+
+
+# --- refresh jobs and export --------------------------------------------------------
+
+# An embedded database that lives in this process only, for exports that must not
+# start a server; pass another JDBC URL to `export_reporting_tables` for a real one.
+IN_PROCESS_DATABASE = "jdbc:derby:memory:turnstile_reporting;create=true"
+
+
+def daily_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rebuild every table in full, publish them together and return the report."""
+    return refresh.daily_refresh(_raw(spark, input_dir), warehouse(spark))
+
+
+def backfill_daily_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Backfill the fact day by day into its own store, resuming finished days."""
+    store = TableStore(spark, workspace(spark, "backfill", os.path.basename(input_dir.rstrip("/"))))
+    return refresh.backfill_daily_facts(_raw(spark, input_dir), store)
+
+
+def export_reporting_tables(spark: SparkSession, input_dir: str, url: str = IN_PROCESS_DATABASE) -> DataFrame:
+    """Write the fact and both dimensions to a reporting database (replacing their
+    contents) and read the fact back with a partitioned read."""
+    build = build_fact(_raw(spark, input_dir))
+    jdbc.write_tables(
+        {"fact_daily_usage": build.fact, "dim_venues": build.dim_venues, "dim_partners": build.dim_partners}, url
+    )
+    back = jdbc.lower_case_columns(jdbc.read_table(spark, url, "fact_daily_usage", "local_date"))
+    return back.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields])

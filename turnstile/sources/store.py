@@ -70,12 +70,15 @@ class TableStore:
 
     def publish(self, tables: dict[str, DataFrame], version: str | None = None) -> str:
         """Write all tables, then make them visible together. Returns the version."""
-        version = version or new_version()
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self._data_path(name, version))
-        marker = self.spark.createDataFrame([(n,) for n in tables], "table_name string")
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self._catalog_path}/version={version}")
-        return version
+        with self.begin(version) as pub:
+            for name, df in tables.items():
+                pub.write(name, df)
+        return pub.version
+
+    def begin(self, version: str | None = None) -> "Publication":
+        """Start a publication: tables written through it stay invisible to
+        readers until it is committed (on leaving a `with` block without error)."""
+        return Publication(self, version or new_version())
 
     def catalog(self) -> DataFrame:
         """(table_name, version) of every publish, or an empty frame."""
@@ -103,3 +106,34 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self._data_path(name, v))
 
+
+
+class Publication:
+    """Tables written under one version, published together by `commit()`."""
+
+    def __init__(self, store: TableStore, version: str):
+        self.store = store
+        self.version = version
+        self.names: list[str] = []
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write a table of this publication and return it read back, so later
+        tables of the same run build on stored data instead of recomputing."""
+        path = self.store._data_path(name, self.version)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self.names.append(name)
+        return self.store.spark.read.parquet(path)
+
+    def commit(self) -> None:
+        marker = self.store.spark.createDataFrame([(n,) for n in self.names], "table_name string")
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.store._catalog_path}/version={self.version}")
+
+    def __enter__(self) -> "Publication":
+        return self
+
+    def __exit__(self, exc_type, exc, tb) -> None:
+        if exc_type is None:
+            self.commit()
