@@ -18,6 +18,8 @@ from turnstile.operators import analytics as R
 from turnstile.operators import audits as A
 from turnstile.operators import history as H
 from turnstile.operators import quality as Q
+from turnstile.operators import models as M
+from turnstile.operators import sketches as K
 from turnstile.operators import staging
 from turnstile.operators.dimensions import dim_partners as _dim_partners
 from turnstile.operators.dimensions import dim_venues as _dim_venues
@@ -369,3 +371,38 @@ def export_reporting_tables(spark: SparkSession, input_dir: str, url: str = IN_P
     )
     back = jdbc.lower_case_columns(jdbc.read_table(spark, url, "fact_daily_usage", "local_date"))
     return back.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields])
+
+
+# --- approximate counts and learned demand --------------------------------------------
+
+
+def approx_daily_unique_visitors(spark: SparkSession, input_dir: str) -> DataFrame:
+    return K.approx_daily_unique_visitors(_keyed(spark, input_dir)[1])
+
+
+def approx_monthly_partner_reach(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store daily partner sketches, then roll months up from the stored sketches."""
+    raw, ev = _keyed(spark, input_dir)
+    store = warehouse(spark)
+    with store.begin() as pub:
+        sketches = pub.write("partner_daily_member_sketches", K.daily_partner_sketches(ev, raw.policies))
+        days = pub.write(
+            "partner_enter_days", R.enter_pairs(ev, raw.policies).select("partner_id", "local_date").distinct()
+        )
+    return K.approx_monthly_partner_reach(sketches, days)
+
+
+def approx_utilization_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    return K.approx_utilization_quantiles(fact_frame(spark, input_dir))
+
+
+def approx_heavy_hitter_members(spark: SparkSession, input_dir: str) -> DataFrame:
+    return K.approx_heavy_hitter_members(_keyed(spark, input_dir)[1])
+
+
+def usage_anomaly_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    return M.usage_anomaly_days(fact_frame(spark, input_dir))
+
+
+def capacity_recommendation(spark: SparkSession, input_dir: str) -> DataFrame:
+    return M.capacity_recommendation(fact_frame(spark, input_dir))
