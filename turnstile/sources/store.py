@@ -95,6 +95,20 @@ class TableStore:
         rows = self.catalog().groupBy("table_name").agg(F.max("version").alias("v")).collect()
         return {r["table_name"]: r["v"] for r in rows}
 
+    def read_before(self, name: str, version: str) -> DataFrame | None:
+        """The latest version of `name` published before `version`, or None.
+
+        A step that is re-run under the same version therefore starts from the
+        same state as its first attempt."""
+        rows = (
+            self.catalog()
+            .filter((F.col("table_name") == name) & (F.col("version") < F.lit(version)))
+            .agg(F.max("version"))
+            .collect()
+        )
+        v = rows[0][0] if rows else None
+        return None if v is None else self.spark.read.parquet(self._data_path(name, v))
+
     def exists(self, name: str) -> bool:
         return name in self.versions()
 
