@@ -35,7 +35,7 @@ from turnstile.operators.usage import (
     time_bucket,
 )
 
-_HOUR = 60
+_HOUR = 3600
 
 
 def _usage(fact: DataFrame):
@@ -63,7 +63,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def event_occupancy_trace(
-    events: DataFrame, policies: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS, bucket_minutes: int = 1
+    events: DataFrame, policies: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS, bucket_seconds: int = 300
 ) -> DataFrame:
     """One row per revolving pair with the group's running occupancy after it.
 
@@ -76,7 +76,7 @@ def event_occupancy_trace(
     bkeys = [*keys, "_bucket"]
     pairs = (
         policy_pairs(events, policies, True, None, offset_hours)
-        .withColumn("_bucket", time_bucket(F.col("ts"), bucket_minutes))
+        .withColumn("_bucket", time_bucket(F.col("ts"), bucket_seconds))
         .repartition(*bkeys)
     )
     vt = F.col("venue_type").asc_nulls_first()
@@ -118,7 +118,7 @@ def hourly_occupancy_profile(
     the running sum, so each hour is sorted on its own."""
     pairs = policy_pairs(events, policies, True, PER_VENUE, offset_hours)
     hours = bucket_summaries(pairs, GROUP_KEYS, _HOUR)
-    # A UTC hour bucket is a local hour: the offset is a whole number of hours.
+    # A UTC hour slice is a local hour: the offset is a whole number of hours.
     hour_of_bucket = (F.col("_bucket") + F.lit(offset_hours)) % 24
     return hours.select(
         "local_date",

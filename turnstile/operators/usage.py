@@ -14,7 +14,7 @@ Pipeline (all DataFrame operations, no Python per row):
    then delta (leaves first on ties). To stay safe when one venue-day holds a
    large share of all events, the group is cut into time buckets: each bucket is
    sorted on its own to get its sum and its highest running sum, then the
-   buckets of a group (at most one per minute) are ordered to get each bucket's
+   buckets of a group (one per `bucket_seconds` slice) are ordered to get each bucket's
    opening balance, and the peak is max(opening + bucket peak). A hot venue-day
    is spread over as many tasks as it has buckets.
 4. Non-revolving groups: exact distinct members among enters. Spark plans the
@@ -46,7 +46,9 @@ from turnstile.functions import (
 from turnstile.sources.schemas import FACT_COLUMNS, USAGE_COLUMNS
 
 GROUP_KEYS = ("local_date", "partner_id", "venue_id", "is_revolving", "access_distribution")
-DEFAULT_BUCKET_MINUTES = 1
+# Width of the time slices a group's running sum is cut into. It bounds what one
+# window task sorts: a venue-day is sorted in slices of this many seconds.
+DEFAULT_BUCKET_SECONDS = 300
 
 
 def event_columns(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
@@ -121,17 +123,18 @@ def policy_pairs(
     )
 
 
-def time_bucket(ts: Column, minutes: int) -> Column:
-    """Minute-of-epoch bucket of a `timestamp_ntz`, free of session time zone."""
+def time_bucket(ts: Column, seconds: int) -> Column:
+    """Slice number of a `timestamp_ntz` in slices of `seconds` from the epoch,
+    computed from calendar fields so that it is free of the session time zone."""
     day = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
-    minute = day * 1440 + F.hour(ts) * 60 + F.minute(ts)
-    return F.floor(minute / F.lit(minutes)).cast("long")
+    second = day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.floor(second / F.lit(seconds)).cast("long")
 
 
 def bucket_summaries(
     pairs: DataFrame,
     keys: tuple[str, ...] = GROUP_KEYS,
-    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     descending_ties: bool = False,
 ) -> DataFrame:
     """Per group of `keys` and time bucket: the bucket's sum of `delta`, its highest
@@ -150,7 +153,7 @@ def bucket_summaries(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     buckets = (
-        pairs.withColumn("_bucket", time_bucket(F.col("ts"), bucket_minutes))
+        pairs.withColumn("_bucket", time_bucket(F.col("ts"), bucket_seconds))
         .withColumn("_run", F.sum("delta").over(in_bucket))
         .groupBy(*bkeys)
         .agg(
@@ -167,7 +170,7 @@ def bucket_summaries(
 def running_peaks(
     pairs: DataFrame,
     keys: tuple[str, ...] = GROUP_KEYS,
-    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     descending_ties: bool = False,
 ) -> DataFrame:
     """Per group of `keys`: peak_usage (largest running sum of `delta` after each
@@ -176,7 +179,7 @@ def running_peaks(
     The peak is max(opening + bucket peak) over the group's buckets.
     """
     return (
-        bucket_summaries(pairs, keys, bucket_minutes, descending_ties)
+        bucket_summaries(pairs, keys, bucket_seconds, descending_ties)
         .groupBy(*keys)
         .agg(
             F.max(F.col("_opening") + F.col("_peak")).cast("long").alias("peak_usage"),
@@ -241,7 +244,7 @@ def daily_usage(
     revolving: bool | None = None,
     distribution: str | None = None,
     offset_hours: int = DEFAULT_OFFSET_HOURS,
-    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Usage rows of the selected modes (all four by default), before labels.
 
@@ -251,7 +254,7 @@ def daily_usage(
     parts = []
     if revolving in (None, True):
         rev = policy_pairs(events, policies, True, distribution, offset_hours)
-        peaks = running_peaks(rev, GROUP_KEYS, bucket_minutes)
+        peaks = running_peaks(rev, GROUP_KEYS, bucket_seconds)
         parts.append(
             peaks.select(
                 *GROUP_KEYS,

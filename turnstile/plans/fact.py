@@ -10,7 +10,7 @@ from turnstile import duckdb_sql as S
 from turnstile.functions import DEFAULT_OFFSET_HOURS
 from turnstile.operators.dimensions import dim_partners, dim_venues
 from turnstile.operators.staging import first_wins
-from turnstile.operators.usage import DEFAULT_BUCKET_MINUTES, daily_usage, label_usage
+from turnstile.operators.usage import DEFAULT_BUCKET_SECONDS, daily_usage, label_usage
 from turnstile.sources.tables import RawTables
 
 
@@ -26,7 +26,7 @@ class FactBuild:
 def build_fact(
     raw: RawTables,
     offset_hours: int = DEFAULT_OFFSET_HOURS,
-    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     dims: tuple[DataFrame, DataFrame] | None = None,
 ) -> FactBuild:
     """Key the event log, compute usage in all four modes, build both dimensions
@@ -38,7 +38,7 @@ def build_fact(
         raw.venue_capacity,
         raw.partner_capacity,
         offset_hours=offset_hours,
-        bucket_minutes=bucket_minutes,
+        bucket_seconds=bucket_seconds,
     )
     if dims is None:
         dv = dim_venues(events, raw.policies, raw.venue_capacity, offset_hours)

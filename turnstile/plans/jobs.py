@@ -38,9 +38,9 @@ def warehouse(spark: SparkSession) -> TableStore:
 
 
 def _publish_one(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    store = warehouse(spark)
-    store.publish({name: df})
-    return store.read(name)
+    with warehouse(spark).begin() as pub:
+        stored = pub.write(name, df)
+    return stored
 
 
 def _raw(spark: SparkSession, input_dir: str) -> RawTables:
@@ -172,17 +172,23 @@ def check_utilization_non_negative(spark: SparkSession, input_dir: str) -> DataF
 
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Run all checks and publish the report (replacing the previous one)."""
+    """Build the fact, then run all checks on the stored fact and publish the
+    report with it (each replacing its previous version)."""
     raw = _raw(spark, input_dir)
     build = build_fact(raw)
-    report = Q.quality_report(
-        raw,
-        build.events,
-        staging.stage_venue_capacity(raw.venue_capacity),
-        staging.stage_partner_capacity(raw.partner_capacity),
-        build.fact,
-    )
-    return _publish_one(spark, "quality_report", report)
+    with warehouse(spark).begin() as pub:
+        fact = pub.write("fact_daily_usage", build.fact)
+        report = pub.write(
+            "quality_report",
+            Q.quality_report(
+                raw,
+                build.events,
+                staging.stage_venue_capacity(raw.venue_capacity),
+                staging.stage_partner_capacity(raw.partner_capacity),
+                fact,
+            ),
+        )
+    return report
 
 
 # --- audits ----------------------------------------------------------------------
@@ -210,9 +216,10 @@ def quarantine_register(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publish the clean register and the quarantine table together; return the
     quarantined rows' (file_row, _id, reason)."""
     clean, bad = A.quarantine_register(_raw(spark, input_dir).register)
-    store = warehouse(spark)
-    store.publish({"venue_register_clean": clean, "venue_register_quarantine": bad})
-    return store.read("venue_register_quarantine").select("file_row", "_id", "reason")
+    with warehouse(spark).begin() as pub:
+        pub.write("venue_register_clean", clean)
+        stored = pub.write("venue_register_quarantine", bad)
+    return stored.select("file_row", "_id", "reason")
 
 
 def late_arriving_events(spark: SparkSession, input_dir: str) -> DataFrame:
