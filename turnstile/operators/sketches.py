@@ -93,8 +93,9 @@ SUMMARY_SCHEMA = "user_id string, count long, left_out long"
 
 
 def _space_saving(k: int):
-    """Per partition: the k most frequent members with their exact local counts and
-    the largest count left out (0 when nothing was left out)."""
+    """Per partition: the k most frequent members with their exact local counts,
+    each carrying the largest count left out (0 when nothing was left out), and
+    one marker row (NULL member) carrying that bound once for the partition."""
 
     def summarise(batches):
         counts: Counter = Counter()
@@ -105,9 +106,9 @@ def _space_saving(k: int):
         kept = top[:k]
         yield pd.DataFrame(
             {
-                "user_id": [u for u, _ in kept] or [None],
-                "count": [c for _, c in kept] or [0],
-                "left_out": [left_out] * max(len(kept), 1),
+                "user_id": [u for u, _ in kept] + [None],
+                "count": [c for _, c in kept] + [0],
+                "left_out": [left_out] * (len(kept) + 1),
             }
         )
 
@@ -127,7 +128,7 @@ def approx_heavy_hitter_members(
     # the estimates come from the same partitions.
     summaries = enters.mapInPandas(_space_saving(k), SUMMARY_SCHEMA).checkpoint(eager=True)
     # Two scalars (N and the summed left-out bound) come back to the driver.
-    bound = int(summaries.agg(F.sum("left_out")).collect()[0][0] or 0)
+    bound = int(summaries.filter(F.col("user_id").isNull()).agg(F.sum("left_out")).collect()[0][0] or 0)
     threshold = math.ceil(Fraction(str(share)) * enters.count())
     return (
         summaries.filter(F.col("user_id").isNotNull())
