@@ -121,3 +121,26 @@ def test_independent_of_time_zone_and_partitions(spark):
 def test_first_row_in_file_wins(spark):
     ev = {r._id: r for r in first_wins(raw_tables(spark).register).collect()}
     assert ev["e01"].user_id == "u1" and len(ev) == 18
+
+
+def test_tie_order_sensitivity_on_fixture(spark):
+    from turnstile.operators.analytics import tie_sensitivity_report
+
+    raw = raw_tables(spark)
+    rows = [tuple(r) for r in tie_sensitivity_report(first_wins(raw.register), raw.policies).collect()]
+    # The p2 group has an enter and a leave at 06:00: peak 2 leaving first, 3 entering first.
+    assert rows == [(dt.date(2024, 10, 1), "p2", None, "across-locations", 2, 3, 1)]
+
+
+def test_occupancy_trace_peaks_equal_usage_peaks(spark):
+    from turnstile.operators.analytics import event_occupancy_trace
+
+    raw = raw_tables(spark)
+    trace = event_occupancy_trace(first_wins(raw.register), raw.policies)
+    peaks = {
+        (r.local_date, r.partner_id, r.group_venue_id): r.m
+        for r in trace.groupBy("local_date", "partner_id", "group_venue_id").agg({"occupancy": "max"})
+        .withColumnRenamed("max(occupancy)", "m").collect()
+    }
+    fact = {(r.local_date, r.partner_id, r.venue_id): r.peak_usage for r in build_fact(raw).fact.collect() if r.is_revolving}
+    assert peaks == fact

@@ -27,6 +27,7 @@ from turnstile.functions import (
     utc_date,
 )
 from turnstile.operators.ranks import median_of, nearest_rank, value_at_ranks
+from turnstile.sources.store import checkpoint_root
 from turnstile.operators.usage import (
     GROUP_KEYS,
     bucket_summaries,
@@ -52,6 +53,13 @@ def keyed_enters(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) ->
     ).withColumn("local_date", local_date("event_timestamp", offset_hours))
 
 
+def shared_input(df: DataFrame) -> DataFrame:
+    """Materialise a frame that several aggregations read, so that the work below
+    it (keying, policy join) runs once; stored in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on `keys` where NULL matches NULL; the result keeps the left keys."""
     r = right.select(*[F.col(c).alias("_r_" + c) if c in keys else F.col(c) for c in right.columns])
@@ -69,32 +77,40 @@ def event_occupancy_trace(
 
     Pairs are ordered by time, delta, file_row and the policy's venue type (which
     also numbers an event's pairs within a group as `seq`). The running sum is
-    taken within each time bucket and offset by the bucket's opening balance, so
-    no group is sorted in one piece; both windows share one partitioning.
+    taken within each time slice and offset by the slice's opening balance, so no
+    group is sorted in one piece. The group is carried as one struct column
+    (struct equality treats NULL fields as equal), so the pairs keep their
+    partitioning by (group, slice) through the join with the slice openings and
+    only the small openings side is shuffled.
     """
     keys = list(GROUP_KEYS)
-    bkeys = [*keys, "_bucket"]
     pairs = (
         policy_pairs(events, policies, True, None, offset_hours)
+        .withColumn("_g", F.struct(*keys))
         .withColumn("_bucket", time_bucket(F.col("ts"), bucket_seconds))
-        .repartition(*bkeys)
+        .repartition("_g", "_bucket")
     )
     vt = F.col("venue_type").asc_nulls_first()
     in_bucket = (
-        Window.partitionBy(*bkeys)
+        Window.partitionBy("_g", "_bucket")
         .orderBy(F.col("ts"), F.col("delta"), F.col("file_row"), vt)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = pairs.withColumn("_run", F.sum("delta").over(in_bucket)).withColumn(
-        "seq", F.row_number().over(Window.partitionBy(*bkeys, "file_row").orderBy(vt))
+    checkpoint_root(events.sparkSession)
+    # Both the per-pair rows and the slice openings come from this one
+    # materialisation, which keeps its (group, slice) partitioning.
+    local = (
+        pairs.withColumn("_run", F.sum("delta").over(in_bucket))
+        .withColumn("seq", F.row_number().over(Window.partitionBy("_g", "_bucket", "file_row").orderBy(vt)))
+        .checkpoint(eager=True)
     )
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_g").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        local.groupBy(*bkeys)
+        local.groupBy("_g", "_bucket")
         .agg(F.sum("delta").alias("_sum"))
-        .select(*[F.col(k).alias("o_" + k) for k in bkeys], F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_opening"))
+        .select("_g", "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_opening"))
     )
-    joined = local.join(openings, [local[k].eqNullSafe(openings["o_" + k]) for k in bkeys])
+    joined = local.join(openings, ["_g", "_bucket"])
     return joined.select(
         "local_date",
         "partner_id",
@@ -135,7 +151,11 @@ def hourly_occupancy_profile(
 def shared_vs_venue_peaks(events: DataFrame, policies: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
     """A partner's pooled peak against the sum of its venues' separate peaks,
     under revolving shared policies."""
-    pairs = policy_pairs(events, policies, True, "across-locations", offset_hours)
+    pairs = shared_input(
+        policy_pairs(events, policies, True, "across-locations", offset_hours).select(
+            "local_date", "partner_id", "event_venue_id", "ts", "delta"
+        )
+    )
     partner = running_peaks(pairs, ("local_date", "partner_id")).select(
         "local_date", "partner_id", F.col("peak_usage").alias("partner_peak")
     )
@@ -162,8 +182,8 @@ def shared_vs_venue_peaks(events: DataFrame, policies: DataFrame, offset_hours:
 def tie_sensitivity_report(events: DataFrame, policies: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
     """Revolving groups whose peak changes when simultaneous enters go before
     leaves, with the number of timestamps holding both."""
-    pairs = policy_pairs(events, policies, True, None, offset_hours)
     keys = list(GROUP_KEYS)
+    pairs = shared_input(policy_pairs(events, policies, True, None, offset_hours).select(*keys, "ts", "delta"))
     leave_first = running_peaks(pairs, GROUP_KEYS).select(*keys, F.col("peak_usage").alias("peak_leave_first"))
     enter_first = running_peaks(pairs, GROUP_KEYS, descending_ties=True).select(
         *keys, F.col("peak_usage").alias("peak_enter_first")

@@ -11,8 +11,12 @@ from turnstile.functions import DEFAULT_OFFSET_HOURS
 from turnstile.operators.dimensions import dim_partners, dim_venues
 from turnstile.operators.staging import first_wins
 from turnstile.operators.usage import DEFAULT_BUCKET_SECONDS, daily_usage, label_usage
+from turnstile.sources.store import checkpoint_root
 from turnstile.sources.tables import RawTables
 
+# Register columns the usage fact and the venue dimension read.
+USAGE_EVENT_COLUMNS = ("_id", "file_row", "user_id", "venue_id", "event_timestamp", "event_name")
+
 
 @dataclass(frozen=True)
 class FactBuild:
@@ -28,10 +32,18 @@ def build_fact(
     offset_hours: int = DEFAULT_OFFSET_HOURS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     dims: tuple[DataFrame, DataFrame] | None = None,
+    keyed: DataFrame | None = None,
 ) -> FactBuild:
     """Key the event log, compute usage in all four modes, build both dimensions
-    and label the fact. Pass `dims` to reuse dimensions built elsewhere."""
-    events = first_wins(raw.register)
+    and label the fact. Pass `dims` to reuse dimensions built elsewhere and
+    `keyed` when the log has already been keyed by event id."""
+    if keyed is None:
+        checkpoint_root(raw.register.sparkSession)
+        # The keyed log feeds both usage branches and the venue dimension; keying
+        # it once (one shuffle by event id) and materialising the columns they
+        # read spares two more shuffles of the log.
+        keyed = first_wins(raw.register).select(*USAGE_EVENT_COLUMNS).checkpoint(eager=True)
+    events = keyed
     usage = daily_usage(
         events,
         raw.policies,

@@ -28,7 +28,7 @@ from turnstile.plans import refresh
 from turnstile.plans.fact import build_fact
 from turnstile.sources import jdbc
 from turnstile.sources.schemas import FACT_SCHEMA
-from turnstile.sources.store import TableStore, workspace
+from turnstile.sources.store import TableStore, checkpoint_root, workspace
 from turnstile.sources.tables import RawTables, read_inputs
 
 
@@ -175,7 +175,9 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the fact, then run all checks on the stored fact and publish the
     report with it (each replacing its previous version)."""
     raw = _raw(spark, input_dir)
-    build = build_fact(raw)
+    checkpoint_root(spark)
+    keyed = staging.first_wins(raw.register).checkpoint(eager=True)
+    build = build_fact(raw, keyed=keyed)
     with warehouse(spark).begin() as pub:
         fact = pub.write("fact_daily_usage", build.fact)
         report = pub.write(
