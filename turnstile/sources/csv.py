@@ -43,13 +43,10 @@ def _strict(c: Column, name: str, dtype: T.DataType) -> Column:
     return c.cast(dtype)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
-    """Read one CSV upload (file or folder) into `schema`, binding by header name.
-
-    `multiline=True` allows quoted line breaks at the cost of reading each file
-    in one task.
-    """
-    text = (
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Every cell of a CSV upload as text, columns named by the header; empty
+    cells are NULL and no whitespace is trimmed."""
+    return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
@@ -59,6 +56,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+    """Read one CSV upload (file or folder) into `schema`, binding by header name.
+
+    `multiline=True` allows quoted line breaks at the cost of reading each file
+    in one task.
+    """
+    text = read_csv_text(spark, path, multiline)
     known = {f.name for f in schema.fields}
     unknown = [c for c in text.columns if c not in known]
     if unknown:
