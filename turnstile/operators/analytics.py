@@ -215,8 +215,9 @@ def visit_sessions(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS)
     """One visit per enter: the leave that directly follows it for the same member
     and venue (ordered by time, then file_row), else an open visit.
 
-    The next event is looked up within the member's UTC day at the venue; only a
-    day's last event looks up the first event of the member's next day there.
+    The next event is looked up within the member's hour at the venue (UTC clock
+    hours); only an hour's last event looks up the first event of the member's
+    next active hour there, so even a heavily shared account is cut into hours.
     """
     ev = events.filter(
         F.col("user_id").isNotNull()
@@ -229,7 +230,7 @@ def visit_sessions(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS)
         "file_row",
         "event_name",
         F.col("event_timestamp").alias("ts"),
-        utc_date("event_timestamp").alias("_day"),
+        time_bucket(F.col("event_timestamp"), 3600).alias("_day"),
     )
     day_w = Window.partitionBy("user_id", "venue_id", "_day").orderBy("ts", "file_row")
     nxt = ev.withColumn("_next", F.lead(F.struct("ts", "event_name")).over(day_w))

@@ -217,7 +217,11 @@ def duplicate_event_ids(spark: SparkSession, input_dir: str) -> DataFrame:
 def quarantine_register(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publish the clean register and the quarantine table together; return the
     quarantined rows' (file_row, _id, reason)."""
-    clean, bad = A.quarantine_register(_raw(spark, input_dir).register)
+    checkpoint_root(spark)
+    # Tag every row once; both tables are split from the materialised tags.
+    tagged = A.quarantine_reason(_raw(spark, input_dir).register).checkpoint(eager=True)
+    clean = tagged.filter(F.col("reason").isNull()).drop("reason")
+    bad = tagged.filter(F.col("reason").isNotNull())
     with warehouse(spark).begin() as pub:
         pub.write("venue_register_clean", clean)
         stored = pub.write("venue_register_quarantine", bad)
