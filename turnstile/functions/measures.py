@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted values of the source contract (compared exactly: case and spaces count).
+# Accepted values of the raw tables (compared exactly: case and spaces count).
 EVENT_NAMES = ("enter", "leave")
 EVENT_TYPES = ("scan", "venue", "manual", "auto", "location", "system")
 PER_VENUE = "per-venue"

@@ -26,7 +26,7 @@ from turnstile.sources.tables import RawTables
 
 FACT = "fact_daily_usage"
 
-# Columns the source contract declares not null, per raw table.
+# Columns declared not null in each raw table.
 NOT_NULL_COLUMNS = {
     REGISTER: REGISTER_SOURCE_COLUMNS,
     POLICIES: ("date", "partner_id", "venue_id", "access_distribution", "venue_type", "is_revolving"),

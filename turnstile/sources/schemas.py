@@ -58,7 +58,7 @@ RAW_SCHEMAS = {
     PARTNER_CAPACITY: PARTNER_CAPACITY_SCHEMA,
 }
 
-# The eight columns the register contract declares; file_row is load metadata.
+# The eight declared columns of the register; file_row is load metadata.
 REGISTER_CONTENT_COLUMNS = (
     "user_id",
     "venue_id",
