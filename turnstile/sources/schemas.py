@@ -58,7 +58,7 @@ RAW_SCHEMAS = {
     PARTNER_CAPACITY: PARTNER_CAPACITY_SCHEMA,
 }
 
-# The eight declared columns of the register; file_row is load metadata.
+# The seven content columns of the register (every declared column but _id).
 REGISTER_CONTENT_COLUMNS = (
     "user_id",
     "venue_id",
