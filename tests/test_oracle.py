@@ -58,6 +58,7 @@ CASES = {
     "event_source_mix": analytics.EVENT_SOURCE_MIX_SQL,
     "venue_daily_flow": analytics.VENUE_DAILY_FLOW_SQL,
     "partner_daily_rollup": analytics.PARTNER_DAILY_ROLLUP_SQL,
+    "denied_entries_daily": analytics.DENIED_ENTRIES_DAILY_SQL,
     "venue_monthly_summary": analytics.VENUE_MONTHLY_SUMMARY_SQL,
     "rolling_utilization_7d": analytics.ROLLING_UTILIZATION_7D_SQL,
     "top_venues_by_excess": analytics.TOP_VENUES_BY_EXCESS_SQL,

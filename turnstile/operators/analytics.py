@@ -453,6 +453,22 @@ def venue_daily_flow(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS
     )
 
 
+def denied_entries_daily(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
+    """Per venue and local day: enters, denied check-ins (event name exactly
+    'denied') and the share of attempts that were denied, a direct signal of
+    members turned away. Days without enters or denials have no row."""
+    ev = events.filter(F.col("venue_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    enters = F.count_if(F.col("event_name") == "enter")
+    denied = F.count_if(F.col("event_name") == "denied")
+    return (
+        ev.withColumn("local_date", local_date("event_timestamp", offset_hours))
+        .groupBy("venue_id", "local_date")
+        .agg(enters.cast("long").alias("enters"), denied.cast("long").alias("denied"))
+        .filter((F.col("enters") + F.col("denied")) > 0)
+        .withColumn("denial_rate", (F.col("denied") / (F.col("enters") + F.col("denied"))).cast("double"))
+    )
+
+
 # --- reports on the usage fact ---------------------------------------------------------
 
 
@@ -853,3 +869,13 @@ UTILIZATION_PERCENTILES_SQL = S.with_ctes(
            max(u) AS max_utilization
     FROM r GROUP BY month, is_revolving, access_distribution""",
 )
+DENIED_ENTRIES_DAILY_SQL = S.with_ctes(
+    S.EVENTS,
+    """SELECT venue_id, local_date, CAST(count(*) FILTER (WHERE event_name = 'enter') AS BIGINT) AS enters,
+              CAST(count(*) FILTER (WHERE event_name = 'denied') AS BIGINT) AS denied,
+              CAST(count(*) FILTER (WHERE event_name = 'denied') AS DOUBLE)
+                  / (count(*) FILTER (WHERE event_name = 'enter') + count(*) FILTER (WHERE event_name = 'denied'))
+                  AS denial_rate
+       FROM ev WHERE venue_id IS NOT NULL AND ts IS NOT NULL GROUP BY venue_id, local_date
+       HAVING count(*) FILTER (WHERE event_name IN ('enter', 'denied')) > 0""",
+)

@@ -333,6 +333,10 @@ def venue_daily_flow(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.venue_daily_flow(_keyed(spark, input_dir)[1])
 
 
+def denied_entries_daily(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.denied_entries_daily(_keyed(spark, input_dir)[1])
+
+
 def partner_daily_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.partner_daily_rollup(fact_frame(spark, input_dir))
 
