@@ -21,7 +21,7 @@ from turnstile.operators import staging
 from turnstile.operators.analytics import join_null_safe
 from turnstile.operators.dimensions import dim_partners, dim_venues
 from turnstile.operators.usage import daily_usage, label_usage
-from turnstile.plans.fact import build_fact
+from turnstile.plans.fact import USAGE_EVENT_COLUMNS, build_fact
 from turnstile.sources.csv import read_raw_csv
 from turnstile.sources.schemas import (
     FACT_COLUMNS,
@@ -33,7 +33,7 @@ from turnstile.sources.schemas import (
     REGISTER,
     VENUE_CAPACITY,
 )
-from turnstile.sources.store import TableStore
+from turnstile.sources.store import TableStore, checkpoint_root
 from turnstile.sources.tables import RawTables
 
 STAGED_NAMES = {
@@ -129,7 +129,9 @@ def refresh_fact_days(
         .filter(F.col("local_date").isNotNull())
         .distinct()
     )
-    keyed = staging.first_wins(raw.register)
+    checkpoint_root(raw.register.sparkSession)
+    # Key the log once for both the venue dimension and the touched days' events.
+    keyed = staging.first_wins(raw.register).select(*USAGE_EVENT_COLUMNS).checkpoint(eager=True)
     dv = dim_venues(keyed, raw.policies, raw.venue_capacity, offset_hours)
     dp = dim_partners(raw.policies)
     day_events = (
