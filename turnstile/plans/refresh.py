@@ -149,7 +149,7 @@ def backfill_daily_facts(
     store: TableStore,
     offset_hours: int = DEFAULT_OFFSET_HOURS,
     max_days: int | None = None,
-    parallel_days: int = 4,
+    parallel_days: int = 8,
 ) -> DataFrame:
     """Compute the fact one local day at a time, storing each day's slice.
 
