@@ -119,3 +119,24 @@ def test_capacity_recommendation_is_demand_quantile(spark):
     for r in rec:
         assert r.recommended_capacity >= 0 and r.days > 0
         assert r.avg_turned_away >= 0 and r.avg_unused >= 0
+
+
+def test_capacity_recommendation_matches_brute_force_quantile(spark):
+    fact = jobs.fact_frame(spark, data_dir("odd")).cache()
+    days = {}
+    for r in fact.collect():
+        owner = ("venue", r.venue_id) if r.venue_id is not None else ("partner", r.partner_id)
+        if owner[1] is None:
+            continue
+        usage = r.peak_usage if r.is_revolving else r.unique_checkins
+        key = (*owner, r.is_revolving)
+        day = days.setdefault(key, {})
+        day[r.local_date] = max(day.get(r.local_date, usage), usage)
+    got = {(r.owner_kind, r.owner_id, r.is_revolving): r for r in models.capacity_recommendation(fact, 3.0, 1.0).collect()}
+    assert set(got) == set(days)
+    for key, per_day in days.items():
+        demand = sorted(max(v, 0) for v in per_day.values())
+        rank = math.ceil(0.75 * len(demand))  # critical ratio 3 / (3 + 1)
+        rec = got[key]
+        assert rec.days == len(demand) and rec.recommended_capacity == demand[rank - 1]
+        assert abs(rec.avg_turned_away - sum(max(d - demand[rank - 1], 0) for d in demand) / len(demand)) < 1e-9
