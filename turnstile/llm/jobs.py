@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from turnstile.llm import archives, benchmarks, main_text, nearest, packing, toxicity
+from turnstile.llm import archives, benchmarks, line_dedup, main_text, nearest, packing, repeats, shingle_join, toxicity
 from turnstile.sources.store import workspace
 
 TOKENIZER = "word_bpe_49k.json"
@@ -48,3 +48,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from three quarters of the labels."""
     scored = toxicity.score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels"))
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.near_duplicates(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines that nearly repeat an earlier one."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once passages of 50 bytes from earlier documents are cut."""
+    cut = repeats.cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate(F.zip_with("starts", "stops", lambda a, b: b - a), F.lit(0).cast("long"), lambda n, x: n + x)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

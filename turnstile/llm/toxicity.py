@@ -128,8 +128,7 @@ class Scorer:
 
 def learn(rows: list[tuple[str, int]]) -> Scorer:
     """Stems that are far more frequent in toxic texts, and for each pattern the share of
-    toxic texts among those that have it. Of the beginnings of a word, the one that tells
-    most is its stem; of equals, the longest."""
+    toxic texts among those that have it. A stem is left out if a longer one tells as much."""
     sizes = Counter(y for _, y in rows)
     counts = {0: Counter(), 1: Counter()}
     for text, toxic in sorted(rows, key=lambda row: -row[1]):
@@ -143,11 +142,10 @@ def learn(rows: list[tuple[str, int]]) -> Scorer:
     def ratio(stem: str) -> float:
         return (counts[1][stem] + 0.5) / (sizes[1] + 1) / ((counts[0][stem] + 0.5) / (sizes[0] + 1))
 
-    def best(word: str) -> str:
-        return max((word[:n] for n in range(STEM_LETTERS, len(word) + 1)), key=lambda s: (ratio(s), len(s)))
-
-    telling = {w for w, n in counts[1].items() if n >= max(3, LEAST_SHARE * sizes[1]) and ratio(w) >= min(LEAST_RATIO, max(3, sizes[1] / 4))}
-    stems = {best(w) for w in telling}
+    telling = {w: ratio(w) for w, n in counts[1].items() if n >= max(3, LEAST_SHARE * sizes[1])}
+    telling = {w: r for w, r in telling.items() if r >= min(LEAST_RATIO, max(3, sizes[1] / 4))}
+    longer = {w[:n] for w, r in telling.items() for n in range(STEM_LETTERS, len(w)) if telling.get(w[:n], r + 1) <= r}
+    stems = telling.keys() - longer
     scorer = Scorer(stems, {}, 0.0)
     having, without = {0: Counter(), 1: Counter()}, Counter()
     for text, toxic in rows:
