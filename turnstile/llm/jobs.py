@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from turnstile.llm import archives, benchmarks, line_dedup, main_text, nearest, packing, repeats, shingle_join, toxicity
+from turnstile.llm import archives, benchmarks, language_model, line_dedup, main_text, nearest, packing, repeats, shingle_join, toxicity
 from turnstile.sources.store import workspace
 
 TOKENIZER = "word_bpe_49k.json"
@@ -65,3 +65,11 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     removed = F.aggregate(F.zip_with("starts", "stops", lambda a, b: b - a), F.lit(0).cast("long"), lambda n, x: n + x)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents, learned from four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    apart = toxicity.held_out(F.col("doc_id"), 5, 1)
+    scored, size = language_model.score_texts(docs, ~apart)
+    return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(size).cast("long").alias("train_tokens"), "base_score", "score")
