@@ -91,7 +91,7 @@ def find(tests: TestSuffixes, numbers: np.ndarray, before: np.ndarray) -> tuple[
     new[1:] = (item[1:] != item[:-1]) | (start[1:] != start[:-1] + 1) | (which[1:] != which[:-1] + 1)
     new[1:] |= np.searchsorted(before, start[1:], "right") != np.searchsorted(before, start[:-1], "right")
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(start)) - 1
+    last = np.append(first[1:], len(start))[: len(first)] - 1
     return start[first], end[last] - start[first], item[first]
 
 
