@@ -91,16 +91,23 @@ class RunIndex:
         return found
 
 
-def repeated(rows: np.ndarray, owners: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Passages of rows that a row of a smaller owner has too: the row and the first column.
-    `first` and `last` bound the columns that belong to a row's text."""
+def repeated(rows: np.ndarray, owners: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of columns that passages cover which a row of a smaller owner has too: the
+    row, the first column and the column after the last. `first` and `last` bound the
+    columns that belong to a row's text."""
     index, found = RunIndex(rows), []
-    for column in range(1, WIDTH + 1):
-        index.read()
-        if column >= LENGTH:
-            start = column - LENGTH
-            again = np.flatnonzero((index.first_owner(owners, LENGTH) < owners) & (first <= start) & (last >= column))
-            found.append(np.stack([again, np.full(len(again), start)]))
+    running, began = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)
+    for column in range(1, WIDTH + 2):
+        start = column - LENGTH
+        again = np.zeros(len(rows), bool)
+        if column <= WIDTH:
+            index.read()
+            if start >= 0:
+                again = (index.first_owner(owners, LENGTH) < owners) & (first <= start) & (last >= column)
+        ended = np.flatnonzero(running & ~again)
+        found.append(np.stack([ended, began[ended], np.full(len(ended), column - 1)]))
+        began[again & ~running] = start
+        running = again
     return tuple(np.concatenate(found, axis=1))
 
 
@@ -122,8 +129,8 @@ def _parts(hashes: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
     return list(zip(found.tolist(), np.split(order, begin[1:]), strict=True)) if len(found) else []
 
 
-def _list(batches: list[pa.Table], name: str) -> np.ndarray:
-    return batches.column(name).combine_chunks().flatten().to_numpy()
+def _list(table: pa.Table, name: str) -> np.ndarray:
+    return table.column(name).combine_chunks().flatten().to_numpy()
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -141,21 +148,37 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 places, hashes = anchors(data, offsets)
                 owner = np.searchsorted(offsets, places, "right") - 1
                 ids = batch.column(0).to_numpy()[row:]
-                rows = [{"part": p, "ids": ids[(u := np.unique(owner[k], return_counts=True))[0]], "counts": u[1], "places": (places - offsets[owner])[k], "anchors": (hashes[k] & np.uint64(0xFFFFFFFF)).astype(np.int64)} for p, k in ((p, np.sort(k)) for p, k in _parts(hashes, parts))]
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("part", pa.int32()), ("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("places", pa.list_(pa.int32())), ("anchors", pa.list_(pa.uint32()))]).set(4, pa.field("anchors", pa.list_(pa.int64()))))
+                rows = [{"part": p, "ids": ids[(u := np.unique(owner[k], return_counts=True))[0]], "counts": u[1], "places": (places - offsets[owner])[k], "anchors": hashes[k].astype(np.uint32).view(np.int32)} for p, k in ((p, np.sort(k)) for p, k in _parts(hashes, parts))]
+                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("part", pa.int32()), ("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("places", pa.list_(pa.int32())), ("anchors", pa.list_(pa.int32()))]))
 
     def shared(table: pa.Table) -> pa.Table:
         """Anchors that two different texts have."""
         texts = np.repeat(_list(table, "ids"), _list(table, "counts"))
         keys, places = _list(table, "anchors"), _list(table, "places")
         order = np.argsort(keys, kind="stable")
-        heads = np.flatnonzero(np.diff(keys[order], prepend=-1))
-        sorted_ = texts[order]
-        several = np.minimum.reduceat(sorted_, heads) != np.maximum.reduceat(sorted_, heads)
+        heads = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        several = np.minimum.reduceat(texts[order], heads) != np.maximum.reduceat(texts[order], heads)
         kept = order[np.repeat(several, np.diff(np.append(heads, len(keys))))]
-        kept = kept[np.argsort(texts[kept], kind="stable")]
-        ids, begin = np.unique(texts[kept], return_index=True)
-        return pa.table({"text_id": ids, "places": pa.ListArray.from_arrays(np.append(begin, len(kept)).astype(np.int32), places[kept].astype(np.int32))})
+        return by_text(texts[kept], places[kept])
+
+    def by_text(texts: np.ndarray, places: np.ndarray) -> pa.Table:
+        """Places in lists for the texts of each part, so that a part is one row."""
+        part = (texts.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((texts, part))
+        texts, places, part = texts[order], places[order], part[order]
+        new = np.flatnonzero(np.diff(part, prepend=-1))
+        heads = np.flatnonzero(np.append(True, texts[1:] != texts[:-1])) if len(texts) else new
+        counts = np.diff(np.append(heads, len(texts)))
+        per_text, per_place = (np.append(np.searchsorted(x, new), len(x)).astype(np.int32) for x in (heads, np.arange(len(texts))))
+        columns = {"ids": (per_text, texts[heads]), "counts": (per_text, counts.astype(np.int32)), "places": (per_place, places.astype(np.int32))}
+        return pa.table({"part": part[new].astype(np.int32), **{c: pa.ListArray.from_arrays(*x) for c, x in columns.items()}})
+
+    def gather(table: pa.Table) -> pa.Table:
+        """All shared places of each text."""
+        texts, places = np.repeat(_list(table, "ids"), _list(table, "counts")), _list(table, "places")
+        order = np.argsort(texts, kind="stable")
+        ids, begin = np.unique(texts[order], return_index=True)
+        return pa.table({"text_id": ids, "places": pa.ListArray.from_arrays(np.append(begin, len(order)).astype(np.int32), places[order])})
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,25 +189,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 hashes = span_hashes(data, at, at + ANCHOR)
                 padded = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(REACH, np.uint8)])
                 ids, docs_, sizes = batch.column(0).to_numpy()[row:], batch.column(1).to_numpy()[row:], np.diff(offsets)
-                rows = [{"part": p, "rows": padded[at[k][:, None] + np.arange(WIDTH)].tobytes(), "ids": ids[owner[k]], "docs": docs_[owner[k]], "places": places[k], "sizes": sizes[owner[k]]} for p, k in _parts(hashes, parts)]
+                rows = [{"part": p, "rows": pa.compress(padded[at[k][:, None] + np.arange(WIDTH)].tobytes(), "zstd", asbytes=True), "ids": ids[owner[k]], "docs": docs_[owner[k]], "places": places[k], "sizes": sizes[owner[k]]} for p, k in _parts(hashes, parts)]
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("part", pa.int32()), ("rows", pa.binary()), *((c, pa.list_(pa.int64())) for c in ("ids", "docs", "places", "sizes"))]))
 
     def match(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table.column("rows").to_pylist()), np.uint8).reshape(-1, WIDTH)
+        sizes = [len(x) * WIDTH for x in table.column("ids")]
+        rows = b"".join(pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(table.column("rows").to_pylist(), sizes, strict=True))
+        rows = np.frombuffer(rows, np.uint8).reshape(-1, WIDTH)
         ids, owners, places, sizes = (_list(table, c) for c in ("ids", "docs", "places", "sizes"))
         begin = places - REACH
-        row, column = repeated(rows, owners, np.maximum(-begin, 0), np.minimum(sizes - begin, WIDTH))
-        order = np.lexsort((column, row))
-        row, column = row[order], column[order]
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (column[1:] > column[:-1] + LENGTH)
-        heads = np.flatnonzero(new)
-        last = np.append(heads[1:], len(row)) - 1 if len(heads) else heads
-        return pa.table({"text_id": ids[row[heads]], "start": begin[row[heads]] + column[heads], "stop": begin[row[heads]] + column[last] + LENGTH})
-
-    found = docs.select("text_id", "text").mapInArrow(find, "part int, ids array<long>, counts array<int>, places array<int>, anchors array<long>")
-    places = found.groupBy("part").applyInArrow(shared, "text_id long, places array<int>")
-    places = places.groupBy("text_id").agg(F.flatten(F.collect_list("places")).alias("places")).join(first, "text_id")
+        row, start, stop = repeated(rows, owners, np.maximum(-begin, 0), np.minimum(sizes - begin, WIDTH))
+        return pa.table({"text_id": ids[row], "start": begin[row] + start, "stop": begin[row] + stop})
+
+    found = docs.select("text_id", "text").mapInArrow(find, "part int, ids array<long>, counts array<int>, places array<int>, anchors array<int>")
+    places = found.groupBy("part").applyInArrow(shared, "part int, ids array<long>, counts array<int>, places array<int>")
+    places = places.groupBy("part").applyInArrow(gather, "text_id long, places array<int>").join(first, "text_id")
     around = docs.join(places, ["doc_id", "text_id"]).select("text_id", "doc_id", "text", "places")
     around = around.mapInArrow(surround, "part int, rows binary, ids array<long>, docs array<long>, places array<long>, sizes array<long>")
     spans = around.groupBy("part").applyInArrow(match, "text_id long, start long, stop long")
