@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, functions as F
 
+from turnstile.llm.membership import keep_members, member_filter
 from turnstile.sources.store import checkpoint_root
 
 #: Rounds in which one member of each group is compared with the others.
@@ -46,7 +47,8 @@ def linked_components(members: DataFrame, linked: Callable[[DataFrame], DataFram
     checkpoint_root(members.sparkSession)
     # Only keys of two items or more can link.
     shared = members.groupBy("key").agg(F.min("item").alias("least"), F.max("item").alias("most")).filter("least != most")
-    members = members.join(shared.select("key"), "key", "left_semi").distinct().checkpoint()
+    shared = shared.select("key").checkpoint()
+    members = keep_members(members, "key", member_filter(shared)).join(shared, "key", "left_semi").distinct().checkpoint()
     weight = members.groupBy("item").agg(F.count("*").alias("keys"))
     members = members.join(weight, "item").select("key", "item", "keys")
     links = tried = None

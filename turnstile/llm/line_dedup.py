@@ -10,9 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from turnstile.llm.components import linked_components
+from turnstile.llm.membership import may_belong, member_filter
 from turnstile.llm.spans import LOWER, mix, ranges, span_hashes, text_slices, word_spans
 
 #: Characters in a shingle.
@@ -93,15 +95,21 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"key": keys.ravel(), "item": np.repeat(ids, BANDS)})
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(item, content): each distinct line."""
-    for batch in batches:
-        for _, data, offsets in text_slices(batch.column(1)):
-            data = LOWER[data]
-            starts, ends, _, _ = line_spans(data, offsets)
-            ids, one = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
-            raw = data.tobytes()
-            yield pa.RecordBatch.from_pydict({"item": ids, "content": [raw[s:e] for s, e in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]})
+def _texts(wanted: Broadcast):
+    """A task that gives (item, content) of each distinct line that may be wanted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(1)):
+                data = LOWER[data]
+                starts, ends, _, _ = line_spans(data, offsets)
+                ids, one = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
+                known = may_belong(wanted, ids)
+                ids, one, raw = ids[known], one[known], data.tobytes()
+                content = [raw[s:e] for s, e in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
+                yield pa.RecordBatch.from_pydict({"item": ids, "content": pa.array(content, pa.binary())})
+
+    return run
 
 
 def _similar(percent: int):
@@ -140,9 +148,8 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     places = source.mapInArrow(_lines, "doc long, line long, item long").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-        holders = places.join(wanted, "item", "left_semi").groupBy("item").agg(F.min("doc").alias("doc")).select("doc").distinct()
-        lines = source.join(holders, "doc", "left_semi").mapInArrow(_texts, "item long, content binary")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().checkpoint()
+        lines = source.mapInArrow(_texts(member_filter(wanted)), "item long, content binary")
         lines = lines.join(wanted, "item", "left_semi").dropDuplicates(["item"]).checkpoint()
         both = pairs.join(lines.select(F.col("item").alias("a"), F.col("content").alias("x")), "a").join(lines.select(F.col("item").alias("b"), F.col("content").alias("y")), "b")
         return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")

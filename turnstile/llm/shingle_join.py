@@ -13,9 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from turnstile.llm.components import linked_components
+from turnstile.llm.membership import may_belong, member_filter
 from turnstile.llm.spans import LOWER, VISIBLE, mix, ranges, span_hashes, text_slices, word_spans
 
 #: Groups of shingles, which are the dimensions of the tree, and points in a leaf.
@@ -105,9 +107,9 @@ class CountTree:
         return nodes
 
 
-def _sets(words: int, percent: int, what: str):
+def _sets(words: int, percent: int, what: str, wanted: Broadcast | None = None):
     """A task that gives, for each text, its id and set size ("sizes"), its keys, each
-    once ("keys"), or the set itself ("sets")."""
+    once ("keys"), or, if it may be wanted, the set itself ("sets")."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +123,9 @@ def _sets(words: int, percent: int, what: str):
                     found = np.unique(np.stack([keys, items[whose]], axis=1), axis=0)
                     yield pa.RecordBatch.from_pydict({"key": found[:, 0].copy(), "item": found[:, 1].copy()})
                 else:
-                    yield pa.RecordBatch.from_pydict({"item": items, "shingles": [hashes[a:b].tobytes() for a, b in zip(before[:-1], before[1:], strict=True)]})
+                    _, one = np.unique(items, return_index=True)
+                    one = one[may_belong(wanted, items[one])]
+                    yield pa.RecordBatch.from_pydict({"item": items[one], "shingles": pa.array([hashes[before[k] : before[k + 1]].tobytes() for k in one.tolist()], pa.binary())})
 
     return run
 
@@ -164,11 +168,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     keys = source.mapInArrow(_sets(words, percent, "keys"), "key long, item long")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        # One document of each set in question gives the set.
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-        one = sizes.join(wanted, "item", "left_semi").groupBy("item").agg(F.min(F.coalesce("doc_id", F.lit(-(1 << 63)))).alias("doc_id"))
-        texts = source.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)))).join(one.select("doc_id").distinct(), "doc_id", "left_semi")
-        sets = texts.select("doc_id", "text").mapInArrow(_sets(words, percent, "sets"), "item long, shingles binary").join(wanted, "item", "left_semi").dropDuplicates(["item"]).checkpoint()
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().checkpoint()
+        sets = source.mapInArrow(_sets(words, percent, "sets", member_filter(wanted)), "item long, shingles binary")
+        sets = sets.join(wanted, "item", "left_semi").dropDuplicates(["item"]).checkpoint()
         both = pairs.join(sets.select(F.col("item").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("item").alias("b"), F.col("shingles").alias("y")), "b")
         return both.select("a", "b", "x", "y").mapInArrow(_verify(percent), "a long, b long")
 
