@@ -3,22 +3,33 @@
 import datetime as dt
 import os
 
+import pytest
 from compare import assert_same, data_dir
 from fixture import expected_fact, raw_tables, sorted_rows
 from pyspark.sql import functions as F
 
 from turnstile.operators.staging import first_wins
-from turnstile.plans import refresh
+from turnstile.plans import jobs, refresh
 from turnstile.plans.fact import FACT_DAILY_USAGE_SQL, build_fact
 from turnstile.sources.store import TableStore
 from turnstile.sources.tables import read_inputs
 
 
-def test_backfill_resumes_after_a_stop(spark, tmp_path):
+def test_backfill_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     store = TableStore(spark, os.path.join(tmp_path, "backfill"))
     raw = raw_tables(spark)
-    first = refresh.backfill_daily_facts(raw, store, max_days=1)
-    assert first.count() == 4  # the four fact rows of the first local day
+    usual, calls = refresh.daily_usage, []
+
+    def failing(*args, **options):
+        calls.append(1)
+        if len(calls) > 1:
+            raise RuntimeError("stopped")
+        return usual(*args, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "daily_usage", failing)
+        with pytest.raises(RuntimeError):
+            refresh.backfill_daily_facts(raw, store, parallel_days=1)
     done = sorted(n for n in store.versions() if n.startswith("fact_day_"))
     assert done == ["fact_day_20241001"]
     everything = refresh.backfill_daily_facts(raw, store)
@@ -96,3 +107,18 @@ def test_daily_refresh_rerun_gives_identical_tables(spark, tmp_path):
     b = sorted(tuple(r) for r in refresh.daily_refresh(raw, store).collect())
     assert a == b and sorted_rows(store.read("fact_daily_usage")) == fact_a == expected_fact()
     assert len(a) == 31
+
+
+def test_backfill_keeps_folders_with_the_same_name_apart(spark, tmp_path):
+    raw = raw_tables(spark)
+    for folder, register in (("a", raw.register), ("b", raw.register.repartition(1).limit(1))):
+        tables = {"venue_register": register, "venue_daily_policies": raw.policies, "venue_daily_capacity": raw.venue_capacity, "partner_daily_capacity": raw.partner_capacity}
+        for name, table in tables.items():
+            table.write.parquet(f"{tmp_path}/{folder}/day/{name}.parquet")
+    assert sorted_rows(jobs.backfill_daily_facts(spark, f"{tmp_path}/a/day")) == expected_fact()
+    assert jobs.backfill_daily_facts(spark, f"{tmp_path}/b/day").count() <= 1
+
+
+def test_rows_without_an_id_stay_without_row_numbers(spark):
+    rows = [(None, "x", None)] * 3 + [("1", "y", None)] * 2
+    assert first_wins(spark.createDataFrame(rows, "_id string, v string, file_row long")).count() == 4

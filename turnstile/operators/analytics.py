@@ -45,9 +45,13 @@ def _usage(fact: DataFrame):
 
 def keyed_enters(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
     """Keyed enters with member, venue and time, and their local date."""
+    return placed_enters(events, offset_hours).filter(F.col("user_id").isNotNull())
+
+
+def placed_enters(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
+    """Keyed enters with venue and time, known member or not, and their local date."""
     return events.filter(
         (F.col("event_name") == "enter")
-        & F.col("user_id").isNotNull()
         & F.col("venue_id").isNotNull()
         & F.col("event_timestamp").isNotNull()
     ).withColumn("local_date", local_date("event_timestamp", offset_hours))
@@ -303,7 +307,7 @@ def visit_duration_stats(visits: DataFrame) -> DataFrame:
 
 def weekday_hour_heatmap(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
     """Average enters per venue, local weekday (1 = Monday) and local hour."""
-    ev = keyed_enters(events, offset_hours).select(
+    ev = placed_enters(events, offset_hours).select(
         "venue_id",
         "local_date",
         (F.weekday("local_date") + 1).alias("weekday"),
@@ -387,20 +391,20 @@ def monthly_partner_reach(events: DataFrame, policies: DataFrame, offset_hours:
 
 def cross_partner_members(events: DataFrame, policies: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
     """Per local day: members, and those using venues of two or more partners or
-    two or more venues."""
+    two or more venues. Days with enters of unknown members only have zeros."""
     per_member = (
         enter_pairs(events, policies, offset_hours)
-        .filter(F.col("user_id").isNotNull())
         .groupBy("local_date", "user_id")
         .agg(
             F.count_distinct("partner_id").alias("_partners"),
             F.count_distinct("event_venue_id").alias("_venues"),
         )
     )
+    known = F.col("user_id").isNotNull()
     return per_member.groupBy("local_date").agg(
-        F.count(F.lit(1)).cast("long").alias("members"),
-        F.count_if(F.col("_partners") >= 2).cast("long").alias("multi_partner_members"),
-        F.count_if(F.col("_venues") >= 2).cast("long").alias("multi_venue_members"),
+        F.count("user_id").cast("long").alias("members"),
+        F.count_if(known & (F.col("_partners") >= 2)).cast("long").alias("multi_partner_members"),
+        F.count_if(known & (F.col("_venues") >= 2)).cast("long").alias("multi_venue_members"),
     )
 
 
@@ -720,7 +724,7 @@ en AS (
 )"""
 )
 WEEKDAY_HOUR_HEATMAP_SQL = S.with_ctes(
-    _ENTERS,
+    _ENTERS.replace("user_id IS NOT NULL AND ", ""),
     """, c AS (
         SELECT venue_id, isodow(local_date) AS weekday, hour(ts + INTERVAL 4 HOUR) AS local_hour, count(*) AS enters
         FROM en GROUP BY ALL
@@ -763,11 +767,11 @@ CROSS_PARTNER_MEMBERS_SQL = S.with_ctes(
     S.PAIRS,
     """, m AS (
         SELECT local_date, user_id, count(DISTINCT partner_id) AS np, count(DISTINCT venue_id) AS nv
-        FROM pairs WHERE event_name = 'enter' AND user_id IS NOT NULL GROUP BY ALL
+        FROM pairs WHERE event_name = 'enter' GROUP BY ALL
     )
-    SELECT local_date, CAST(count(*) AS BIGINT) AS members,
-           CAST(count(*) FILTER (WHERE np >= 2) AS BIGINT) AS multi_partner_members,
-           CAST(count(*) FILTER (WHERE nv >= 2) AS BIGINT) AS multi_venue_members
+    SELECT local_date, CAST(count(user_id) AS BIGINT) AS members,
+           CAST(count(*) FILTER (WHERE user_id IS NOT NULL AND np >= 2) AS BIGINT) AS multi_partner_members,
+           CAST(count(*) FILTER (WHERE user_id IS NOT NULL AND nv >= 2) AS BIGINT) AS multi_venue_members
     FROM m GROUP BY local_date""",
 )
 FREQUENT_VISITORS_TOPK_SQL = S.with_ctes(

@@ -21,13 +21,13 @@ def first_wins(register: DataFrame, key: str = "_id", order: str = "file_row") -
     Written as `row_number() == 1` over the key: Catalyst turns the filter into a
     window group limit that also runs before the shuffle, so repeats are thinned
     map-side and only one row per key and partition crosses the network. A row
-    with a NULL key forms a group of its own (keyed by its `order` value, which is
-    unique per row), so it is kept and never merged.
+    with a NULL key forms a group of its own, whatever it holds, so it is kept and
+    never merged.
     """
-    solo = F.when(F.col(key).isNull(), F.col(order))
-    w = Window.partitionBy(F.col(key), solo).orderBy(F.col(order).asc_nulls_last())
-    ranked = register.withColumn("_rank", F.row_number().over(w))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+    solo = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    w = Window.partitionBy(F.col(key), F.col("_solo")).orderBy(F.col(order).asc_nulls_last())
+    ranked = register.withColumn("_solo", solo).withColumn("_rank", F.row_number().over(w))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank", "_solo")
 
 
 def stage_register(register: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:

@@ -8,7 +8,7 @@ read back from storage.
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -373,9 +373,19 @@ def daily_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     return refresh.daily_refresh(_raw(spark, input_dir), warehouse(spark))
 
 
+def _input_version(spark: SparkSession, input_dir: str) -> str:
+    """A digest of the input folder and of the names, sizes and times of its files."""
+    files = None
+    for name in ("venue_register", "venue_daily_policies", "venue_daily_capacity", "partner_daily_capacity"):
+        found = spark.read.parquet(f"{input_dir}/{name}.parquet").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = found if files is None else files.union(found)
+    total = files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha256(f"{input_dir.rstrip('/')} {total}".encode()).hexdigest()[:32]
+
+
 def backfill_daily_facts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Backfill the fact day by day into its own store, resuming finished days."""
-    store = TableStore(spark, workspace(spark, "backfill", os.path.basename(input_dir.rstrip("/"))))
+    """Backfill the fact day by day, resuming finished days of the same input files."""
+    store = TableStore(spark, workspace(spark, "backfill", _input_version(spark, input_dir)))
     return refresh.backfill_daily_facts(_raw(spark, input_dir), store)
 
 

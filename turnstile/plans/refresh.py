@@ -148,7 +148,6 @@ def backfill_daily_facts(
     raw: RawTables,
     store: TableStore,
     offset_hours: int = DEFAULT_OFFSET_HOURS,
-    max_days: int | None = None,
     parallel_days: int = 8,
 ) -> DataFrame:
     """Compute the fact one local day at a time, storing each day's slice.
@@ -156,8 +155,7 @@ def backfill_daily_facts(
     The keyed register is stored once, partitioned by local day, so each step
     reads only its day. A day counts as done once its slice is published; a
     rerun skips done days, so a stopped backfill resumes at the first unfinished
-    day. `max_days` bounds the number of days processed in this call. Returns all
-    stored slices.
+    day. Returns all stored slices.
     """
     with store.begin() as pub:
         keyed = pub.write(
@@ -173,8 +171,6 @@ def backfill_daily_facts(
     ]
     done = set(store.versions())
     todo = [d for d in days if f"fact_day_{d:%Y%m%d}" not in done]
-    if max_days is not None:
-        todo = todo[:max_days]
 
     def step(day: dt.date) -> None:
         # Events of the local day come from UTC days day-1 and day; capacity is the day's.
