@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 #: Labelled texts of each class, at most, from which the grammar is learned.
 SAMPLE_ROWS = 4000
 
-#: Share of toxic texts that a stem must occur in, and how much more often it must be in
-#: toxic texts than in others to count as an insult.
-LEAST_SHARE, LEAST_RATIO = 0.02, 30
+#: Toxic texts that a stem must occur in, their least share, and how much more often it
+#: must be in toxic texts than in others to count as an insult.
+LEAST_TEXTS, LEAST_SHARE, LEAST_RATIO = 5, 0.02, 30
 
 #: Fewest letters of a stem.
 STEM_LETTERS = 4
@@ -133,7 +133,7 @@ def learn(rows: list[tuple[str, int]]) -> Scorer:
     counts = {0: Counter(), 1: Counter()}
     for text, toxic in sorted(rows, key=lambda row: -row[1]):
         if not toxic and counts[1] and not counts[0]:  # only what toxic texts have matters
-            least = max(3, LEAST_SHARE * sizes[1])
+            least = max(LEAST_TEXTS, LEAST_SHARE * sizes[1])
             counts[1] = Counter({w: n for w, n in counts[1].items() if n >= least})
         words = set(WORD.findall(text.lower()))
         found = {w[:n] for w in words for n in range(STEM_LETTERS, len(w) + 1)}
@@ -142,8 +142,8 @@ def learn(rows: list[tuple[str, int]]) -> Scorer:
     def ratio(stem: str) -> float:
         return (counts[1][stem] + 0.5) / (sizes[1] + 1) / ((counts[0][stem] + 0.5) / (sizes[0] + 1))
 
-    telling = {w: ratio(w) for w, n in counts[1].items() if n >= max(3, LEAST_SHARE * sizes[1])}
-    telling = {w: r for w, r in telling.items() if r >= min(LEAST_RATIO, max(3, sizes[1] / 4))}
+    telling = {w: ratio(w) for w, n in counts[1].items() if n >= max(LEAST_TEXTS, LEAST_SHARE * sizes[1])}
+    telling = {w: r for w, r in telling.items() if r >= LEAST_RATIO}
     longer = {w[:n] for w, r in telling.items() for n in range(STEM_LETTERS, len(w)) if telling.get(w[:n], r + 1) <= r}
     stems = telling.keys() - longer
     scorer = Scorer(stems, {}, 0.0)
