@@ -1,18 +1,24 @@
 """Connected components of graphs that are spread over a cluster, and of groups of similar
-items whose likeness must be checked pair by pair."""
+sets whose likeness must be checked pair by pair."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from turnstile.llm.count_tree import CountTree, coordinates, may_be_similar
 from turnstile.llm.membership import keep_members, member_filter
 from turnstile.sources.store import checkpoint_root
 
 #: Rounds in which one member of each group is compared with the others.
 STAR_ROUNDS = 2
 
+#: Items of a group that are compared in one task; larger groups are cut into blocks.
+BLOCK = 1000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(item, component) for every item of `edges` (a, b): the smallest item reachable.
@@ -37,44 +43,114 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
 
 
-def linked_components(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(item, component) for items that link with others. Two items can link only if they
-    share a key in `members` (key, item); `linked` takes pairs (a, b) and keeps those that do.
+def _near_leader(percent: int):
+    """A task that keeps rows (a, b, point, other) whose points allow the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = may_be_similar(coordinates(batch.column(2)), coordinates(batch.column(3)), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return run
+
+
+def _near_in_cell(percent: int):
+    """A task that takes rows (key, cell, side, item, component, point) in order of key and
+    cell, and gives the pairs of each cell that lie in different components and whose
+    points allow the similarity. With sides 0 and 1, only pairs across them count."""
+
+    def pairs(cell: pa.Table) -> np.ndarray:
+        item, component, side = (cell.column(c).to_numpy() for c in ("item", "component", "side"))
+        if component.min() == component.max():
+            return np.zeros((0, 2), np.int64)
+        points = coordinates(cell.column("point"))
+        crossed = side.min() != side.max()
+        within, asking = (np.flatnonzero(side == s) if crossed else np.arange(len(item)) for s in (0, 1))
+        tree, found = CountTree(points[within]), []
+        for k in asking.tolist():
+            near = within[tree.search(points[k], percent)]
+            near = near[component[near] != component[k]]
+            if not crossed:
+                near = near[near > k]
+            found.append(np.stack([np.minimum(item[near], item[k]), np.maximum(item[near], item[k])], axis=1))
+        return np.concatenate(found)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in _ended(batches):
+            if batch is not None:
+                rest = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
+            if rest is None:
+                return
+            key, cell = rest.column("key").to_numpy(), rest.column("cell").to_numpy()
+            cuts = np.concatenate([[0], np.flatnonzero((np.diff(key) != 0) | (np.diff(cell) != 0)) + 1, [len(key)]])
+            # The last cell may go on in the next batch.
+            whole = cuts if batch is None else cuts[:-1]
+            found = [pairs(rest.slice(s, e - s)) for s, e in zip(whole[:-1].tolist(), whole[1:].tolist(), strict=True)]
+            rest = rest.slice(int(whole[-1]))
+            if found:
+                found = np.unique(np.concatenate(found), axis=0)
+                yield pa.RecordBatch.from_pydict({"a": found[:, 0].copy(), "b": found[:, 1].copy()})
+
+    return run
 
-    In each round, the item of a group that shares most keys is compared with the others.
-    That joins nearly all copies of one text without pairing them all. Pairs of a group
-    that still lie in different components are then compared, so no link is lost."""
-    checkpoint_root(members.sparkSession)
+
+def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    """The batches with rows, then None."""
+    yield from (b for b in batches if b.num_rows)
+    yield None
+
+
+def linked_components(keys: DataFrame, points: Callable[[DataFrame], DataFrame], linked: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """(item, component) for sets that link with others. Two sets can link only if they
+    share a key in `keys` (key, item) and their points allow the Jaccard percentage.
+    `points` gives (item, point) for a frame of items; `linked` takes pairs (a, b) and
+    keeps those that link.
+
+    In each round, the most central set of a group, that with most company in all its
+    groups, is compared with the others. That joins nearly all copies of one text without
+    pairing them. A tree over the points of each group then finds the pairs that are left,
+    between different components, so no link is lost."""
+    checkpoint_root(keys.sparkSession)
     # Only keys of two items or more can link.
-    shared = members.groupBy("key").agg(F.min("item").alias("least"), F.max("item").alias("most")).filter("least != most")
+    shared = keys.groupBy("key").agg(F.min("item").alias("least"), F.max("item").alias("most")).filter("least != most")
     shared = shared.select("key").checkpoint()
-    members = keep_members(members, "key", member_filter(shared)).join(shared, "key", "left_semi").distinct().checkpoint()
-    weight = members.groupBy("item").agg(F.count("*").alias("keys"))
-    members = members.join(weight, "item").select("key", "item", "keys")
-    links = tried = None
-    state = members.withColumn("component", F.col("item"))
+    members = keep_members(keys, "key", member_filter(shared)).join(shared, "key", "left_semi").distinct().checkpoint()
+    company = members.groupBy("key").agg(F.count("*").alias("n"))
+    weight = members.join(company, "key").groupBy("item").agg(F.sum("n").alias("weight")).checkpoint()
+    places = weight.join(points(weight.select("item")), "item").checkpoint()
+    links = tried = components = None
     for last in [False] * STAR_ROUNDS + [True]:
-        # Groups of more than one component, and their leaders outside those of earlier rounds.
-        open_ = state.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max(F.struct("keys", "item", "component")).alias("leader")).filter("x != y")
+        if components is None:
+            placed = places.withColumn("component", F.col("item"))
+        else:
+            placed = places.join(components, "item", "left").withColumn("component", F.coalesce("component", "item"))
+        if tried is not None and not last:
+            # Leaders have met their whole group; the next round is led by others.
+            led = tried.select(F.col("leader").alias("item")).distinct().withColumn("led", F.lit(True))
+            placed = placed.join(led, "item", "left").withColumn("weight", F.when(F.col("led"), 0).otherwise(F.col("weight"))).drop("led")
+        state = members.join(placed.select("item", "component", "weight"), "item")
+        open_ = state.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max(F.struct("weight", "item", "component")).alias("top"), F.count("*").alias("n")).filter("x != y")
+        point = places.select("item", "point")
         if last:
-            left = state.join(open_.select("key"), "key", "left_semi").checkpoint()
-            pairs = left.alias("l").join(left.alias("r"), "key").filter("l.item < r.item and l.component != r.component").selectExpr("l.item as a", "r.item as b")
+            # Blocks of a group meet in pairs, each pair in a cell of its own.
+            open_ = open_.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+            left = state.join(open_, "key").withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
+            left = left.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            left = left.select("key", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("cell"), (F.col("own") > F.col("other")).cast("int").alias("side"), "item", "component")
+            pairs = left.join(point, "item").select("key", "cell", "side", "item", "component", "point")
+            pairs = pairs.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(_near_in_cell(percent), "a long, b long")
+            pairs = pairs.distinct()
         else:
-            pairs = state.join(open_.select("key", "leader"), "key").filter("component != leader.component")
-            pairs = pairs.select(F.least("item", "leader.item").alias("a"), F.greatest("item", "leader.item").alias("b"))
-        pairs = pairs.distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+            pairs = state.join(open_.select("key", "top"), "key").filter("component != top.component").select("item", F.col("top.item").alias("leader")).distinct()
+            pairs = pairs.join(point, "item").join(point.select(F.col("item").alias("leader"), F.col("point").alias("other")), "leader")
+            pairs = pairs.selectExpr("item as a", "leader as b", "point", "other").mapInArrow(_near_leader(percent), "a long, b long")
         pairs = pairs.checkpoint()
         if pairs.isEmpty():
-            break
-        tried = pairs if tried is None else tried.union(pairs)
+            continue
+        if not last:
+            tried = pairs.select(F.col("b").alias("leader")) if tried is None else tried.union(pairs.select(F.col("b").alias("leader")))
         found = linked(pairs).select("a", "b").checkpoint()
         links = found if links is None else links.union(found)
         components = connected_components(links)
-        state = members.join(components, "item", "left").withColumn("component", F.coalesce("component", "item"))
-        # Leaders have met their whole group; the next round is led by others.
-        if not last:
-            state = state.join(open_.select("key", F.col("leader.item").alias("led")), "key", "left")
-            state = state.withColumn("keys", F.when(F.col("item") == F.col("led"), 0).otherwise(F.col("keys"))).drop("led")
-    return components if links is not None else members.select("item", F.col("item").alias("component")).limit(0)
+    return members.select("item", F.col("item").alias("component")).limit(0) if components is None else components

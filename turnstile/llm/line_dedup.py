@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from turnstile.llm.components import linked_components
+from turnstile.llm.count_tree import count_points
 from turnstile.llm.membership import may_belong, member_filter
 from turnstile.llm.spans import LOWER, mix, ranges, span_hashes, text_slices, word_spans
 
@@ -95,8 +96,19 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"key": keys.ravel(), "item": np.repeat(ids, BANDS)})
 
 
-def _texts(wanted: Broadcast):
-    """A task that gives (item, content) of each distinct line that may be wanted."""
+def _point_of_sets(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The point of each line's set of shingles."""
+    line = np.repeat(np.arange(len(counts)), counts)
+    order = np.lexsort((hashes, line))
+    line, hashes = line[order], hashes[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
+    return count_points(hashes[new], np.searchsorted(line[new], np.arange(len(counts) + 1)))
+
+
+def _texts(wanted: Broadcast, as_points: bool = False):
+    """A task that gives (item, content) of each distinct line that may be wanted, or its
+    point instead of the content."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +117,11 @@ def _texts(wanted: Broadcast):
                 starts, ends, _, _ = line_spans(data, offsets)
                 ids, one = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
                 known = may_belong(wanted, ids)
-                ids, one, raw = ids[known], one[known], data.tobytes()
+                ids, one = ids[known], one[known]
+                if as_points:
+                    yield pa.RecordBatch.from_pydict({"item": ids, "point": _point_of_sets(*shingles(data, starts[one], ends[one]))})
+                    continue
+                raw = data.tobytes()
                 content = [raw[s:e] for s, e in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict({"item": ids, "content": pa.array(content, pa.binary())})
 
@@ -147,6 +163,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     source = docs.select(_row_key().alias("doc"), F.col("text").cast("string").alias("text"))
     places = source.mapInArrow(_lines, "doc long, line long, item long").checkpoint()
 
+    def points(items: DataFrame) -> DataFrame:
+        found = source.mapInArrow(_texts(member_filter(items), as_points=True), "item long, point binary")
+        return found.join(items, "item", "left_semi").dropDuplicates(["item"])
+
     def linked(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().checkpoint()
         lines = source.mapInArrow(_texts(member_filter(wanted)), "item long, content binary")
@@ -154,7 +174,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         both = pairs.join(lines.select(F.col("item").alias("a"), F.col("content").alias("x")), "a").join(lines.select(F.col("item").alias("b"), F.col("content").alias("y")), "b")
         return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
 
-    components = linked_components(source.mapInArrow(_keys, "key long, item long"), linked)
+    components = linked_components(source.mapInArrow(_keys, "key long, item long"), points, linked, percent)
     order = docs.select(_row_key().alias("doc"), F.col("doc_id")).distinct()
     # Only lines that occur again, or have a similar one, can go.
     places = places.join(components, "item", "left").withColumn("component", F.coalesce("component", "item"))

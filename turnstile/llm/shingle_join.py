@@ -1,9 +1,8 @@
 """Joins documents whose sets of word shingles are nearly equal.
 
-Shingles are hashed into groups, and a document is the point of its group counts. The sum
-of the smaller counts bounds how many shingles two documents can share, and a tree of
-boxes around such points finds the documents that the bound allows. What it finds is
-checked on the shingles themselves. Documents reach the same tree through parts of their
+Shingles are hashed into groups, and a document is the point of its group counts. A tree of
+boxes around such points finds the documents that may share enough shingles, and what it
+finds is checked on the shingles themselves. Documents reach the same tree through parts of their
 sets that must be equal if so few shingles may differ.
 """
 
@@ -17,12 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from turnstile.llm.components import linked_components
+from turnstile.llm.count_tree import count_points
 from turnstile.llm.membership import may_belong, member_filter
 from turnstile.llm.spans import LOWER, VISIBLE, mix, ranges, span_hashes, text_slices, word_spans
 
-#: Groups of shingles, which are the dimensions of the tree, and points in a leaf.
-GROUPS, LEAF = 64, 16
-
 #: Sets below this size are routed by single shingles, larger ones by parts of the set.
 SMALL = 64
 
@@ -40,8 +37,9 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     text = np.repeat(np.arange(len(counts)), per_text)
     first = ranges(before[:-1], per_text)
     hashes = span_hashes(span_hashes(data, starts, ends), first, np.minimum(first + words, before[1:][text]))
-    order = np.lexsort((hashes, text))
-    text, hashes = text[order], hashes[order]
+    bounds = np.concatenate([[0], np.cumsum(per_text)]).tolist()
+    for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+        hashes[begin:end].sort()
     new = np.ones(len(text), bool)
     new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
     return hashes[new], np.searchsorted(text[new], np.arange(len(counts) + 1))
@@ -83,33 +81,8 @@ def routes(hashes: np.ndarray, before: np.ndarray, percent: int) -> tuple[np.nda
     return np.concatenate(whose), np.concatenate(keys).view(np.int64)
 
 
-class CountTree:
-    """An R-tree over count vectors, packed from points in sorted order. Each level keeps
-    the largest count per dimension of every node."""
-
-    def __init__(self, points: np.ndarray):
-        self.order = np.lexsort(points.T[:4])
-        self.levels = [points[self.order]]
-        while len(self.levels[-1]) > LEAF:
-            top = self.levels[-1]
-            self.levels.append(np.maximum.reduceat(top, np.arange(0, len(top), LEAF)))
-
-    def search(self, point: np.ndarray, needed: np.ndarray) -> np.ndarray:
-        """Positions of points whose summed smaller counts reach what they need."""
-        nodes = np.arange(len(self.levels[-1]))
-        least = needed.min() if len(needed) else 0
-        for level in range(len(self.levels) - 1, -1, -1):
-            bound = np.minimum(self.levels[level][nodes], point).sum(axis=1)
-            if not level:
-                return self.order[nodes[bound >= needed[self.order[nodes]]]]
-            nodes = nodes[bound >= least]
-            nodes = ranges(nodes * LEAF, np.minimum(LEAF, len(self.levels[level - 1]) - nodes * LEAF))
-        return nodes
-
-
 def _sets(words: int, percent: int, what: str, wanted: Broadcast | None = None):
-    """A task that gives, for each text, its id and set size ("sizes"), its keys, each
-    once ("keys"), or, if it may be wanted, the set itself ("sets")."""
+    """A task that gives, for each text, its id, set size and point ("sizes"), its keys ("keys"), or, if it may be wanted, the set itself ("sets")."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,11 +90,13 @@ def _sets(words: int, percent: int, what: str, wanted: Broadcast | None = None):
                 hashes, before = shingle_sets(data, offsets, words)
                 items, sizes = set_ids(hashes, before), np.diff(before)
                 if what == "sizes":
-                    yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).slice(first, len(items)), "n_shingles": sizes, "item": items})
+                    yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).slice(first, len(items)), "n_shingles": sizes, "item": items, "point": count_points(hashes, before)})
                 elif what == "keys":
                     whose, keys = routes(hashes, before, percent)
-                    found = np.unique(np.stack([keys, items[whose]], axis=1), axis=0)
-                    yield pa.RecordBatch.from_pydict({"key": found[:, 0].copy(), "item": found[:, 1].copy()})
+                    first_copy = np.zeros(len(items), bool)
+                    first_copy[np.unique(items, return_index=True)[1]] = True
+                    keep = first_copy[whose]
+                    yield pa.RecordBatch.from_pydict({"key": keys[keep], "item": items[whose[keep]]})
                 else:
                     _, one = np.unique(items, return_index=True)
                     one = one[may_belong(wanted, items[one])]
@@ -131,26 +106,16 @@ def _sets(words: int, percent: int, what: str, wanted: Broadcast | None = None):
 
 
 def _verify(percent: int):
-    """A task that keeps pairs of sets with the Jaccard percentage: the tree holds the
-    partners of each first set."""
+    """A task that keeps pairs of sets with the Jaccard percentage."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            order = np.argsort(a, kind="stable")
-            left, right = batch.column(2), batch.column(3)
-            kept = []
-            for rows in np.split(order, np.flatnonzero(np.diff(a[order])) + 1) if len(order) else []:
-                own = np.frombuffer(left[int(rows[0])].as_py(), np.uint64)
-                others = [np.frombuffer(right[int(r)].as_py(), np.uint64) for r in rows]
-                sizes = np.array([len(x) for x in others])
-                needed = -(-percent * (len(own) + sizes) // (100 + percent))
-                points = np.stack([np.bincount((x % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for x in [own, *others]])
-                for k in CountTree(points[1:]).search(points[0], needed).tolist():
-                    both = len(np.intersect1d(own, others[k], assume_unique=True))
-                    if 100 * both >= percent * (len(own) + len(others[k]) - both):
-                        kept.append(rows[k])
-            yield pa.RecordBatch.from_pydict({"a": a[kept] if kept else a[:0], "b": b[kept] if kept else b[:0]})
+            keep = []
+            for x, y in zip(batch.column(2), batch.column(3), strict=True):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -164,9 +129,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nothing. Rows without a doc_id can link others, and have the component's smallest id
     or null. Equal rows each give a row. Needs a shared checkpoint folder."""
     source = docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text")
-    sizes = source.mapInArrow(_sets(words, percent, "sizes"), "doc_id long, n_shingles long, item long").checkpoint()
+    sizes = source.mapInArrow(_sets(words, percent, "sizes"), "doc_id long, n_shingles long, item long, point binary").checkpoint()
     keys = source.mapInArrow(_sets(words, percent, "keys"), "key long, item long")
 
+    def points(items: DataFrame) -> DataFrame:
+        return sizes.select("item", "point").join(items, "item", "left_semi").dropDuplicates(["item"])
+
     def linked(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().checkpoint()
         sets = source.mapInArrow(_sets(words, percent, "sets", member_filter(wanted)), "item long, shingles binary")
@@ -174,8 +142,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         both = pairs.join(sets.select(F.col("item").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("item").alias("b"), F.col("shingles").alias("y")), "b")
         return both.select("a", "b", "x", "y").mapInArrow(_verify(percent), "a long, b long")
 
-    components = linked_components(keys, linked)
-    placed = sizes.join(components, "item", "left").withColumn("component", F.coalesce("component", "item"))
+    components = linked_components(keys, points, linked, percent)
+    placed = sizes.drop("point").join(components, "item", "left").withColumn("component", F.coalesce("component", "item"))
     full = placed.filter("n_shingles > 0")
     least = full.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     empty = placed.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
