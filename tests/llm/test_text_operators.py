@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.llm import archives, benchmarks, language_model, line_dedup, main_text, nearest, packing, repeats, shingle_join, toxicity
+from turnstile.llm import archives, benchmarks, components, count_tree, language_model, line_dedup, main_text, nearest, packing, repeats, shingle_join, toxicity
 
 RANDOM = random.Random(4)
 WORDS = ["".join(RANDOM.choices("abcdefghijklmnop", k=RANDOM.randint(2, 9))) for _ in range(400)]
@@ -150,3 +150,24 @@ def test_language_model_counts_and_beats_them(spark):
 @pytest.mark.parametrize("run", [repeats.cut_repeats, line_dedup.drop_repeated_lines, shingle_join.near_duplicates])
 def test_empty_tables_give_no_rows(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_pairs_within_cells_equal_all_pairs(spark, monkeypatch):
+    """A family of made-up texts around the threshold, compared in small blocks only."""
+    monkeypatch.setattr(components, "BLOCK", 4)
+    monkeypatch.setattr(components, "STAR_ROUNDS", 0)
+    base = prose(150).split()
+    rows = [(k, " ".join("new%d" % RANDOM.randint(0, 3) if RANDOM.random() < 0.02 else w for w in base)) for k in range(25)]
+    test_near_duplicates_equal_all_pairs(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+
+
+def test_points_never_rule_out_a_similar_set():
+    """Also where a group holds more than a byte can count."""
+    random = np.random.default_rng(5)
+    whole = random.integers(0, 1 << 63, 60_000, dtype=np.uint64)
+    sets = [whole[:n] for n in (0, 1, 9, 10, 50_000, 59_000, 60_000)]
+    points = count_tree.coordinates(count_tree.count_points(np.concatenate(sets), np.cumsum([0, *map(len, sets)])))
+    assert points.sum(axis=1).tolist() == [len(s) for s in sets]
+    for k, a in enumerate(sets):
+        similar = {j for j, b in enumerate(sets) if 10 * min(len(a), len(b)) >= 9 * max(len(a), len(b))}
+        assert similar <= set(count_tree.CountTree(points).search(points[k], 90).tolist())

@@ -151,6 +151,8 @@ def linked_components(keys: DataFrame, points: Callable[[DataFrame], DataFrame],
         if not last:
             tried = pairs.select(F.col("b").alias("leader")) if tried is None else tried.union(pairs.select(F.col("b").alias("leader")))
         found = linked(pairs).select("a", "b").checkpoint()
+        if found.isEmpty():
+            continue
         links = found if links is None else links.union(found)
         components = connected_components(links)
     return members.select("item", F.col("item").alias("component")).limit(0) if components is None else components
