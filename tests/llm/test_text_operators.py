@@ -53,6 +53,17 @@ def test_repeated_passages_equal_a_set_of_all_passages(docs, texts):
     assert {r.doc_id: bytes(r.kept) for r in repeats.cut_repeats(docs).collect()} == expected
 
 
+def test_copies_of_a_text_add_no_places_to_compare(spark):
+    """Each place is compared once, however many rows hold the text, with equal ids or not."""
+    first, own = prose(60), prose(60)
+    rows = [(0, first, 0), *((k, f"{own} {first}", 1) for k in [1] * 20 + list(range(1, 40)))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, text_id long")
+    once, copied = (repeats.repeated_passages(f.coalesce(1)).collect() for f in (frame.dropDuplicates(["text_id"]), frame))
+    assert [r.text_id for r in copied] == [1] and len(copied[0].starts) == len(once[0].starts)
+    spread = repeats.repeated_passages(frame.repartition(4)).collect()
+    assert set(spread[0].starts) == set(once[0].starts) and len(spread[0].starts) <= 4 * len(once[0].starts)
+
+
 def test_benchmark_matches_mark_the_words_of_each_window(spark, docs, texts):
     target = next(t for i, t in texts if t and len(t.split()) > 100)
     items = [(1, " ".join(target.split()[5:30])), (2, prose(30)), (3, " ".join(target.split()[50:53])), (4, None), (5, "")]

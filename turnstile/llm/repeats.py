@@ -129,6 +129,17 @@ def _parts(hashes: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
     return list(zip(found.tolist(), np.split(order, begin[1:]), strict=True)) if len(found) else []
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose text, by the id in the first column, no earlier row of the task has."""
+    seen = set()
+    for batch in batches:
+        ids, rows = np.unique(batch.column(0).to_numpy(), return_index=True)
+        ids = ids.tolist()
+        rows = np.sort(rows[np.array([i not in seen for i in ids], bool)])
+        seen.update(ids)
+        yield batch if len(rows) == len(batch) else batch.take(pa.array(rows))
+
+
 def _list(table: pa.Table, name: str) -> np.ndarray:
     return table.column(name).combine_chunks().flatten().to_numpy()
 
@@ -137,13 +148,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """`text_id` of each distinct text that holds passages of texts with a smaller
     `doc_id`, and the `starts` and `stops` of the maximal runs of such bytes.
 
-    `docs` has doc_id, text_id (equal for equal texts) and text, one row per distinct
-    text and id; of equal texts the one with the smallest doc_id counts."""
+    `docs` has doc_id, text_id (equal for equal texts) and text; of equal texts the one
+    with the smallest doc_id counts. A task passes on each text once, and what several
+    tasks found in the same text is merged, so copies don't add up."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first = docs.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _first_copies(batches):
             for row, data, offsets in text_slices(batch.column(1)):
                 places, hashes = anchors(data, offsets)
                 owner = np.searchsorted(offsets, places, "right") - 1
@@ -152,14 +164,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("part", pa.int32()), ("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("places", pa.list_(pa.int32())), ("anchors", pa.list_(pa.int32()))]))
 
     def shared(table: pa.Table) -> pa.Table:
-        """Anchors that two different texts have."""
+        """Anchors that two different texts have, each place once."""
         texts = np.repeat(_list(table, "ids"), _list(table, "counts"))
         keys, places = _list(table, "anchors"), _list(table, "places")
         order = np.argsort(keys, kind="stable")
         heads = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
         several = np.minimum.reduceat(texts[order], heads) != np.maximum.reduceat(texts[order], heads)
         kept = order[np.repeat(several, np.diff(np.append(heads, len(keys))))]
-        return by_text(texts[kept], places[kept])
+        texts, places = texts[kept], places[kept]
+        order = np.lexsort((places, texts))
+        texts, places = texts[order], places[order]
+        new = np.append(True, (texts[1:] != texts[:-1]) | (places[1:] != places[:-1]))[: len(texts)]
+        return by_text(texts[new], places[new])
 
     def by_text(texts: np.ndarray, places: np.ndarray) -> pa.Table:
         """Places in lists for the texts of each part, so that a part is one row."""
@@ -181,7 +197,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return pa.table({"text_id": ids, "places": pa.ListArray.from_arrays(np.append(begin, len(order)).astype(np.int32), places[order])})
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _first_copies(batches):
             for row, data, offsets in text_slices(batch.column(2)):
                 lists = batch.column(3).slice(row, len(offsets) - 1)
                 places, owner = lists.flatten().to_numpy().astype(np.int64), np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
