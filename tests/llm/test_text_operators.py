@@ -142,6 +142,13 @@ def test_toxicity_finds_held_out_insults():
     assert scorer.score("well, you gruntled fool") > 0.8 > 0.1 > scorer.score(prose(50)) >= 0
 
 
+def test_toxicity_weights_do_not_depend_on_the_sample(spark, monkeypatch):
+    """The share of toxic texts stays a tenth when most clean ones are left out."""
+    frame = spark.createDataFrame([(k, prose(8), int(k % 10 == 0)) for k in range(4000)], "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 100)
+    assert toxicity.train(frame.drop("toxic"), frame.drop("text")).rest == pytest.approx(0.1, abs=0.02)
+
+
 def test_language_model_counts_and_beats_them(spark):
     """Texts of two made-up languages: what came before tells which words follow."""
     rows = [(k, " ".join(RANDOM.choices(WORDS[:50] if k % 2 else WORDS[50:100], k=60))) for k in range(200)] + [(200, None)]

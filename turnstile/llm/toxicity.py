@@ -126,9 +126,13 @@ class Scorer:
         return 1 - clean
 
 
-def learn(rows: list[tuple[str, int]]) -> Scorer:
+def learn(rows: list[tuple[str, int]], stand_for: tuple[float, float] = (1.0, 1.0)) -> Scorer:
     """Stems that are far more frequent in toxic texts, and for each pattern the share of
-    toxic texts among those that have it. A stem is left out if a longer one tells as much."""
+    toxic texts among those that have it. A stem is left out if a longer one tells as much.
+
+    `stand_for` has how many labelled texts a row stands for, clean and toxic. Only their
+    ratio counts, so that a few rows don't pass for more evidence than they are."""
+    clean, bad = (n / min(stand_for) for n in stand_for)
     sizes = Counter(y for _, y in rows)
     counts = {0: Counter(), 1: Counter()}
     for text, toxic in sorted(rows, key=lambda row: -row[1]):
@@ -152,8 +156,8 @@ def learn(rows: list[tuple[str, int]]) -> Scorer:
         patterns = set(scorer.patterns(text))
         having[toxic].update(patterns)
         without[toxic] += not patterns
-    scorer.weights = {p: (having[1][p] + 0.5) / (having[0][p] + having[1][p] + 1) for p in {*having[0], *having[1]}}
-    scorer.rest = (without[1] + 0.5) / (without[0] + without[1] + 1)
+    scorer.weights = {p: (bad * having[1][p] + 0.5) / (clean * having[0][p] + bad * having[1][p] + 1) for p in {*having[0], *having[1]}}
+    scorer.rest = (bad * without[1] + 0.5) / (clean * without[0] + bad * without[1] + 1)
     return scorer
 
 
@@ -164,16 +168,18 @@ def held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame) -> Scorer:
     """Learns from at most SAMPLE_ROWS texts of each class outside the held-out fold,
-    chosen by a hash of their ids. One task reads them; the learned grammar, a few
-    hundred words, comes back."""
+    chosen by a hash of their ids and weighted by how many labels the class has. One task
+    reads them; the learned grammar, a few hundred words, comes back."""
     known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    stand_for = tuple(max(1.0, sizes.get(y, 0) / SAMPLE_ROWS) for y in (0, 1))
     parts = [known.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS) for y in (0, 1)]
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(parts[0].union(parts[1])), "doc_id").filter("text is not null")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True)]
-        made = learn(rows)
+        made = learn(rows, stand_for)
         yield pa.RecordBatch.from_pydict({"model": [json.dumps([sorted(made.stems), made.weights, made.rest])]})
 
     model = texts.select("text", "toxic").repartition(1).mapInArrow(fit, "model string").first()
