@@ -165,6 +165,18 @@ def test_language_model_counts_and_beats_them(spark):
     assert sum(r.score - r.base_score for r in found if r.doc_id >= 150) > 0
 
 
+def test_language_model_tells_many_pairs_apart(spark):
+    """Every third word of these made-up texts follows from the two before it alone."""
+    random = np.random.default_rng(3)
+    follows = random.integers(0, 200, (200, 200))
+    first, second = random.integers(0, 200, (2, 1000, 250))
+    chosen = np.stack([first, second, follows[first, second]], axis=2).reshape(1000, -1)
+    frame = spark.createDataFrame([(k, " ".join(WORDS[i] for i in row)) for k, row in enumerate(chosen.tolist())], "doc_id long, text string")
+    scored, _ = language_model.score_texts(frame, F.col("doc_id") < 950)
+    gain = scored.filter("doc_id >= 950").agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.1
+
+
 @pytest.mark.parametrize("run", [repeats.cut_repeats, line_dedup.drop_repeated_lines, shingle_join.near_duplicates])
 def test_empty_tables_give_no_rows(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -1,10 +1,14 @@
-"""Log-probabilities of texts under a hashed maximum-entropy language model.
+"""Log-probabilities of texts under a maximum-entropy language model.
 
 The chance of a token is that of its class, given the tokens before it, times that of the
-token within its class. The class follows a softmax over features of the last tokens:
-n-grams and tokens further back, hashed into a table. A feature's value is how much more
-often a class follows it than otherwise; its weight is trained by gradient steps that
-tasks take over their own documents and that are then averaged.
+token within its class. The class follows a softmax over features of the last tokens: each
+of the last four, and the last two as a pair. A feature's value is how much more often a
+class follows it than otherwise; its weight is trained by gradient steps that tasks take
+over their own places and that are then averaged.
+
+Single tokens and frequent pairs are few, and every task has their counts. The other pairs
+grow with the texts: each place in a text is dealt out by its pair, so that a task counts
+and uses all places of its pairs without a table of them being sent.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from turnstile.llm.spans import LOWER, VISIBLE, mix, span_hashes, text_slices, word_spans
+from turnstile.llm.spans import LOWER, VISIBLE, mix, ranges, span_hashes, text_slices, word_spans
 from turnstile.sources.store import checkpoint_root
 
 #: Hash of the token that ends every text.
@@ -25,13 +29,12 @@ END = np.uint64(1)
 #: Tokens that make up more than this share of all are frequent; there are fewer than its inverse.
 FREQUENT = 1 / 20_000
 
-#: Classes of one frequent token each, classes of the others by their last two bytes, and
-#: rows of the table of features.
-OWN, ENDINGS, ROWS = 64, 64, 1 << 13
+#: Classes of one frequent token each, and classes of the others by their last two bytes.
+OWN, ENDINGS = 64, 64
 CLASSES = OWN + ENDINGS
 
-#: Each feature by how many tokens back its tokens stand.
-FEATURES = ((1,), (2, 1), (2,), (3,), (4,))
+#: How many tokens back each feature of a single token looks.
+BACK = (1, 2, 3, 4)
 
 #: Tokens in a batch of the model, and size of the gradient steps.
 BATCH, RATE = 8192, 0.5
@@ -65,6 +68,8 @@ class Vocabulary:
         self.classes = endings[order]
         own = np.argsort(-self.counts, kind="stable")[:OWN]
         self.size, self.distinct = int(totals[0].sum()), distinct
+        #: Frequent tokens, endings of the others, and the place before a text.
+        self.names = 1 + ENDINGS + len(frequent)
         totals = totals.astype(float)
         np.subtract.at(totals[0], self.classes[own], self.counts[own])
         self.classes[own] = np.arange(len(own))
@@ -74,13 +79,14 @@ class Vocabulary:
         self.unseen = np.clip((totals[1] + 0.5) / (self.tokens + 1), 1e-9, 0.5)
         self.share = (totals[0] + 0.5) / (totals[0].sum() + 0.5 * CLASSES)
 
-    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 if not frequent) and class of each token."""
+    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count (0 if not frequent), class and name of each token."""
+        names = endings - OWN + 1
         if not len(self.frequent):
-            return np.zeros(len(hashes), np.int64), endings
+            return np.zeros(len(hashes), np.int64), endings, names
         at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
         known = self.frequent[at] == hashes
-        return np.where(known, self.counts[at], 0), np.where(known, self.classes[at], endings)
+        return np.where(known, self.counts[at], 0), np.where(known, self.classes[at], endings), np.where(known, at + 1 + ENDINGS, names)
 
     def within(self, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """log10 chance of tokens within their classes."""
@@ -92,39 +98,74 @@ class Vocabulary:
         return np.log10((counts + 0.5) / (self.size + 0.5 * (self.distinct + 1)))
 
 
-def features(hashes: np.ndarray, counts: np.ndarray, classes: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Row of the table for each feature of each token. Rarer tokens count as their class;
-    places before the text as one token."""
-    names = np.where(counts > 0, hashes, classes.astype(np.uint64) + np.uint64(2))
-    place = np.arange(len(hashes)) - np.repeat(before[:-1], np.diff(before))
-    rows = np.zeros((len(FEATURES), len(hashes)), np.int64)
-    for k, back in enumerate(FEATURES):
-        key = np.full(len(hashes), k, np.uint64)
-        for n in back:
-            earlier = np.where(place >= n, np.roll(names, n), np.uint64(0))
-            key = mix(key * np.uint64(31) + earlier)
-        rows[k] = (key % np.uint64(ROWS)).astype(np.int64)
-    return rows
+def earlier(names: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Names of the tokens before each token, a row for each distance; 0 before the text."""
+    place = np.arange(len(names)) - np.repeat(before[:-1], np.diff(before))
+    return np.stack([np.where(place >= n, np.roll(names, n), 0) for n in BACK]).astype(np.uint16)
+
+
+def pairs_of(back: np.ndarray) -> np.ndarray:
+    """The last two names as one number."""
+    return back[0].astype(np.uint32) | back[1].astype(np.uint32) << np.uint32(16)
+
+
+def find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Position of each value in a sorted array, or -1."""
+    if not len(among):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return np.where(among[at] == values, at, -1)
+
+
+class PairCounts:
+    """How often each class follows each pair, for the pairs of one task."""
+
+    def __init__(self, pairs: np.ndarray, classes: np.ndarray):
+        keys, self.counts = np.unique(pairs.astype(np.int64) * CLASSES + classes, return_counts=True)
+        self.classes = keys % CLASSES
+        self.pairs, self.begin = np.unique(keys // CLASSES, return_index=True)
+        self.sizes = np.diff(np.append(self.begin, len(keys)))
+
+    def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every class that follows one of `pairs`: the pair's position, class and count."""
+        at = find(pairs, self.pairs)
+        known = np.flatnonzero(at >= 0)
+        sizes = self.sizes[at[known]]
+        entries = ranges(self.begin[at[known]], sizes)
+        return np.repeat(known, sizes), self.classes[entries], self.counts[entries]
 
 
 class ClassModel:
-    """Softmax over classes: the share of each class, moved by weighted features."""
-
-    def __init__(self, counts: np.ndarray, share: np.ndarray, weights: np.ndarray):
-        """`counts` has how often each class followed each row of the table."""
-        self.start, self.weights = np.log(share).astype(np.float32), weights
-        ratio = (counts + PRIOR * share) / (counts.sum(axis=1, keepdims=True) + PRIOR)
-        self.values = np.log(ratio / share).astype(np.float32)
-
-    def chances(self, rows: np.ndarray, classes: np.ndarray, train: bool = False) -> np.ndarray:
-        """Natural logarithm of each class's chance. In training, a gradient step on the
-        weights follows each batch."""
-        found = np.zeros(len(classes), np.float32)
+    """Softmax over classes: the share of each class, moved by weighted features.
+
+    A value is log(1 + n / (PRIOR * share)) for a class that followed n times. The total of
+    a feature would move all classes alike and is left out."""
+
+    def __init__(self, table: np.ndarray, frequent: np.ndarray, share: np.ndarray, weights: np.ndarray):
+        """`table` has how often each class followed each name at each distance, then each
+        of the `frequent` pairs."""
+        self.start, self.prior, self.weights = np.log(share).astype(np.float32), PRIOR * share, weights
+        self.values = np.log1p(table / self.prior.astype(np.float32)).astype(np.float32)
+        self.frequent, self.singles = frequent, len(table) - len(frequent)
+
+    def chances(self, back: np.ndarray, classes: np.ndarray, rare: PairCounts, train: bool = False) -> np.ndarray:
+        """Natural logarithm of each class's chance. In training, a place doesn't count
+        for itself in `rare`, and a gradient step on the weights follows each batch."""
+        found, names = np.zeros(len(classes), np.float32), self.singles // len(BACK)
         for at in range(0, len(classes), BATCH):
-            values, own = [self.values[r[at : at + BATCH]] for r in rows], classes[at : at + BATCH]
+            last, own = back[:, at : at + BATCH], classes[at : at + BATCH]
+            each, pairs = np.arange(len(own)), pairs_of(last)
+            values = [self.values[k * names + x.astype(np.int64)] for k, x in enumerate(last)]
+            usual = find(pairs, self.frequent)
+            paired = np.zeros((len(own), CLASSES), np.float32)
+            paired[usual >= 0] = self.values[self.singles + usual[usual >= 0]]
+            place, follows, counts = rare.look_up(pairs)
+            if train:
+                counts = counts - (follows == own[place])
+            paired[place, follows] = np.log1p(counts / self.prior[follows])
+            values.append(paired)
             scores = self.start + sum(w * v for w, v in zip(self.weights, values, strict=True))
             scores -= scores.max(axis=1, keepdims=True)
-            each = np.arange(len(own))
             top = scores[each, own]
             np.exp(scores, out=scores)
             total = scores.sum(axis=1)
@@ -136,6 +177,42 @@ class ClassModel:
         return found
 
 
+#: A place in a text: the names before it, its class, whether it is learned from, and its text.
+PLACE = (*[np.uint16] * len(BACK), np.uint8, np.uint8, np.int32)
+
+
+def deal(back: np.ndarray, classes: np.ndarray, learned: np.ndarray, texts: np.ndarray, frequent: np.ndarray, parts: int) -> Iterator[tuple[int, int, bytes]]:
+    """Part, number and packed columns of the places that go to each part. All places of a
+    pair go to one, but those of frequent pairs to any."""
+    pairs = pairs_of(back)
+    part = np.where(find(pairs, frequent) >= 0, np.arange(len(pairs)), mix(pairs.astype(np.uint64) + np.uint64(1)) % np.uint64(parts)).astype(np.int64) % parts
+    order = np.argsort(part << 32 | pairs.astype(np.int64), kind="stable")
+    columns = [x[order].astype(t) for x, t in zip((*back, classes, learned, texts), PLACE, strict=True)]
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    for p in np.flatnonzero(np.diff(bounds)).tolist():
+        a, b = bounds[p], bounds[p + 1]
+        yield p, int(b - a), pa.compress(b"".join(c[a:b].tobytes() for c in columns), "zstd", asbytes=True)
+
+
+def unpack(sizes: list[int], packed: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Names before, classes, whether learned, and texts of all places in some packs."""
+    columns = [[np.zeros(0, t)] for t in PLACE]
+    for size, data in zip(sizes, packed, strict=True):
+        data, at = pa.decompress(data, size * sum(np.dtype(t).itemsize for t in PLACE), "zstd", asbytes=True), 0
+        for column, kind in zip(columns, PLACE, strict=True):
+            column.append(np.frombuffer(data, kind, size, at))
+            at += size * np.dtype(kind).itemsize
+    columns = [np.concatenate(c) for c in columns]
+    return np.stack(columns[: len(BACK)]), columns[-3].astype(np.int64), columns[-2].astype(bool), columns[-1]
+
+
+def rare_pairs(back: np.ndarray, classes: np.ndarray, learned: np.ndarray, frequent: np.ndarray) -> PairCounts:
+    """Counts of the pairs that are not frequent, over the learned places."""
+    pairs = pairs_of(back)
+    own = learned & (find(pairs, frequent) < 0)
+    return PairCounts(pairs[own], classes[own])
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """(batch, first row, bytes, offsets) of every slice of texts, the last column."""
     for batch in batches:
@@ -177,41 +254,79 @@ def _vocabulary(texts: DataFrame, parts: int) -> Vocabulary:
     return Vocabulary(words[0].view(np.uint64), words[1], words[2], totals, distinct)
 
 
-def _train(texts: DataFrame, vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The table of features over all of `texts`, then their weights in one more pass."""
-    blocks = 32
+def _frequent_pairs(texts: DataFrame, vocabulary) -> np.ndarray:
+    """Pairs that may make up more than FREQUENT of all. A batch tells those above half of
+    that share in it; what it leaves out can't hide a pair that is above it overall."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, table = vocabulary.value, np.zeros(ROWS * CLASSES, np.int64)
+        words = vocabulary.value
+        for batch in batches:
+            found = [np.zeros(0, np.uint32)]
+            for _, _, data, offsets in _texts([batch]):
+                hashes, endings, before = tokens(data, offsets)
+                found.append(pairs_of(earlier(words.look_up(hashes, endings)[2], before)))
+            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+            many = counts > FREQUENT / 2 * counts.sum()
+            yield pa.RecordBatch.from_pydict({"pair": pairs[many].astype(np.int64), "n": counts[many].astype(np.int64)})
+
+    found = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    rows = found.filter(F.col("n") > FREQUENT / 2 * vocabulary.value.size).select("pair").collect()
+    return np.sort(np.array([r["pair"] for r in rows], np.uint32))
+
+
+def _table(texts: DataFrame, vocabulary, frequent: np.ndarray, parts: int) -> np.ndarray:
+    """How often each class follows each name at each distance, and each frequent pair."""
+    names = vocabulary.value.names
+    rows = len(BACK) * names + len(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, table = vocabulary.value, np.zeros(rows * CLASSES, np.int64)
         for _, _, data, offsets in _texts(batches):
             hashes, endings, before = tokens(data, offsets)
-            counts, classes = words.look_up(hashes, endings)
-            for rows in features(hashes, counts, classes, before):
-                np.add.at(table, rows * CLASSES + classes, 1)
-        for k, block in enumerate(np.split(table, blocks)):
-            yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "counts": [block.tobytes()]})
+            _, classes, own = words.look_up(hashes, endings)
+            back = earlier(own, before)
+            for k, x in enumerate(back):
+                np.add.at(table, (k * names + x.astype(np.int64)) * CLASSES + classes, 1)
+            at = find(pairs_of(back), frequent)
+            np.add.at(table, (len(BACK) * names + at[at >= 0]) * CLASSES + classes[at >= 0], 1)
+        cells = np.flatnonzero(table)
+        for p, k in enumerate(np.split(cells, np.searchsorted(cells, np.arange(1, parts) * len(table) // parts))):
+            if len(k):
+                yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "cells": [k.astype(np.int32).tobytes()], "counts": [table[k].tobytes()]})
 
     def total(table: pa.Table) -> pa.Table:
-        return pa.table({"block": table.column("block")[:1], "counts": [sum(np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist()).tobytes()]})
+        cells, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("cells", np.int32), ("counts", np.int64)))
+        cells, which = np.unique(cells, return_inverse=True)
+        return pa.table({"cells": [cells.tobytes()], "counts": [np.bincount(which, counts).astype(np.float32).tobytes()]})
+
+    table = np.zeros(rows * CLASSES, np.float32)
+    for row in texts.mapInArrow(count, "part int, cells binary, counts binary").groupBy("part").applyInArrow(total, "cells binary, counts binary").collect():
+        table[np.frombuffer(row["cells"], np.int32)] = np.frombuffer(row["counts"], np.float32)
+    return table.reshape(rows, CLASSES)
 
-    parts = texts.mapInArrow(count, "block int, counts binary").groupBy("block").applyInArrow(total, "block int, counts binary").collect()
-    table = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(parts, key=lambda r: r["block"])] or [np.zeros(ROWS * CLASSES, np.int64)]).reshape(ROWS, CLASSES)
-    sent = texts.sparkSession.sparkContext.broadcast(table.astype(np.float32))
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, size = vocabulary.value, 0
-        model = ClassModel(sent.value, words.share, np.full(len(FEATURES), 0.5, np.float32))
+def _train(texts: DataFrame, vocabulary, sent, parts: int) -> np.ndarray:
+    """Weights of the features, from all places of `texts`."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, frequent = vocabulary.value, sent.value[1]
         for _, _, data, offsets in _texts(batches):
             hashes, endings, before = tokens(data, offsets)
-            counts, classes = words.look_up(hashes, endings)
-            model.chances(features(hashes, counts, classes, before), classes, train=True)
-            size += len(hashes)
-        yield pa.RecordBatch.from_pydict({"size": [size], **{f"w{k}": [float(w)] for k, w in enumerate(model.weights)}})
+            _, classes, names = words.look_up(hashes, endings)
+            part, sizes, packed = zip(*deal(earlier(names, before), classes, np.ones(len(names)), np.zeros(len(names)), frequent, parts), strict=True)
+            yield pa.RecordBatch.from_pydict({"part": pa.array(part, pa.int32()), "size": pa.array(sizes, pa.int32()), "places": pa.array(packed, pa.binary())})
+
+    def descend(table: pa.Table) -> pa.Table:
+        back, classes, learned, _ = unpack(table.column("size").to_pylist(), table.column("places").to_pylist())
+        model = ClassModel(*sent.value, vocabulary.value.share, np.full(len(BACK) + 1, 0.5, np.float32))
+        order = np.random.default_rng(0).permutation(len(classes))
+        model.chances(back[:, order], classes[order], rare_pairs(back, classes, learned, model.frequent), train=True)
+        return pa.table({"size": [len(classes)], **{f"w{k}": [float(w)] for k, w in enumerate(model.weights)}})
 
-    names = [f"w{k}" for k in range(len(FEATURES))]
-    steps = texts.mapInArrow(descend, "size long, " + ", ".join(f"{n} double" for n in names))
-    mean = steps.filter("size > 0").agg(*(F.sum(F.col(n) * F.col("size")) / F.sum("size") for n in names)).first()
-    return table, np.array([0.5 if w is None else w for w in mean], np.float32)
+    names = [f"w{k}" for k in range(len(BACK) + 1)]
+    steps = texts.mapInArrow(places, "part int, size int, places binary").groupBy("part").applyInArrow(descend, "size long, " + ", ".join(f"{n} double" for n in names))
+    mean = steps.agg(*(F.sum(F.col(n) * F.col("size")) / F.sum("size") for n in names)).first()
+    return np.array([0.5 if w is None else w for w in mean], np.float32)
 
 
 RESULT = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -233,21 +348,22 @@ def score_texts(docs: DataFrame, learn: Column) -> tuple[DataFrame, int]:
     text = F.col("text").cast("string").alias("text")
     known = docs.filter(learn).select(text)
     vocabulary = context.broadcast(_vocabulary(known, parts))
-    table, weights = _train(known, vocabulary)
-    sent = context.broadcast(table.astype(np.float32))
+    frequent = _frequent_pairs(known, vocabulary)
+    sent = context.broadcast((_table(known, vocabulary, frequent, parts), frequent))
+    weights = _train(known, vocabulary, sent, parts)
+    fields = [("part", pa.int32()), ("group", pa.int64()), *((c, pa.binary()) for c in ("hashes", "texts", "classes", "counts", "sums")), ("size", pa.int32()), ("places", pa.binary())]
 
     def record(part: int, group: int, **columns: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "group": [group], **{c: [columns[c].tobytes() if c in columns else None] for c in ("hashes", "texts", "classes", "counts", "sums")}}, schema=pa.schema([("part", pa.int32()), ("group", pa.int64()), *((c, pa.binary()) for c in ("hashes", "texts", "classes", "counts", "sums"))]))
+        return pa.RecordBatch.from_pydict({"part": [part], "group": [group], **{c: [columns[c].tobytes() if c in columns else None] for c, _ in fields[2:7]}, "size": [None], "places": [None]}, schema=pa.schema(fields))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over frequent tokens for each text, and the other tokens to look up, each
-        once a text, together with how often rare ones stand in learned texts."""
-        words = vocabulary.value
-        model, group = ClassModel(sent.value, words.share, weights), TaskContext.get().partitionId() << 32
+        """Sums over frequent tokens for each text; all places, for the chances of their
+        classes; and the other tokens to look up, each once a text, together with how often
+        rare ones stand in learned texts."""
+        words, group = vocabulary.value, TaskContext.get().partitionId() << 32
         for batch, first, data, offsets in _texts(batches):
             hashes, endings, before = tokens(data, offsets)
-            counts, classes = words.look_up(hashes, endings)
-            chances = model.chances(features(hashes, counts, classes, before), classes) / np.log(10)
+            counts, classes, names = words.look_up(hashes, endings)
             sizes, usual = np.diff(before), counts > 0
             text = np.repeat(np.arange(len(sizes)), sizes)
 
@@ -255,11 +371,14 @@ def score_texts(docs: DataFrame, learn: Column) -> tuple[DataFrame, int]:
                 return np.bincount(text, x, size)
 
             ids = batch.column(0).slice(first, len(sizes))
-            sums = np.stack([total(usual), total(np.where(usual, words.base(counts), 0)), total(chances + np.where(usual, words.within(counts, classes), 0)), sizes])
+            sums = np.stack([total(usual), total(np.where(usual, words.base(counts), 0)), total(np.where(usual, words.within(counts, classes), 0)), sizes])
             head = np.concatenate([ids.fill_null(0).to_numpy(zero_copy_only=False), ids.is_valid().to_numpy(zero_copy_only=False).astype(np.int64)])
             yield record(int(mix(np.array([group], np.uint64))[0] % np.uint64(parts)), group, sums=sums, hashes=head)
             rare = np.flatnonzero(~usual)
             learned = batch.column(1).slice(first, len(sizes)).to_numpy(zero_copy_only=False).astype(bool)
+            part, number, packed = zip(*deal(earlier(names, before), classes, learned[text], text, sent.value[1], parts), strict=True)
+            empty = [None] * len(part)
+            yield pa.RecordBatch.from_pydict({"part": part, "group": [group] * len(part), **{c: empty for c, _ in fields[2:7]}, "size": number, "places": packed}, schema=pa.schema(fields))
             order = rare[np.lexsort((text[rare], hashes[rare]))]
             new = np.ones(len(order), bool)
             new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (text[order[1:]] != text[order[:-1]])
@@ -277,11 +396,12 @@ def score_texts(docs: DataFrame, learn: Column) -> tuple[DataFrame, int]:
             group += 1
 
     def look_up(table: pa.Table) -> pa.Table:
-        """The rare tokens' counts, and their part of each text's sums."""
+        """The rare tokens' counts and the chances of classes: their part of each text's sums."""
         words = vocabulary.value
         columns = {c: table.column(c).to_pylist() for c in table.column_names}
         heads = [k for k, s in enumerate(columns["sums"]) if s is not None]
-        rest = [k for k, s in enumerate(columns["sums"]) if s is None]
+        rest = [k for k, s in enumerate(columns["hashes"]) if s is not None and columns["sums"][k] is None]
+        dealt = [k for k, s in enumerate(columns["places"]) if s is not None]
         groups, sums, heads_ = [columns["group"][k] for k in heads], [columns["sums"][k] for k in heads], [columns["hashes"][k] for k in heads]
         if rest:
             hashes = np.frombuffer(b"".join(columns["hashes"][k] for k in rest), np.uint64)
@@ -298,21 +418,34 @@ def score_texts(docs: DataFrame, learn: Column) -> tuple[DataFrame, int]:
                 groups.append(columns["group"][k])
                 sums.append(np.concatenate([found.astype(float), part.ravel()]).tobytes())
                 heads_.append(None)
+        if dealt:
+            sizes = [columns["size"][k] for k in dealt]
+            back, classes, learned, texts = unpack(sizes, [columns["places"][k] for k in dealt])
+            model = ClassModel(*sent.value, words.share, weights)
+            chances = model.chances(back, classes, rare_pairs(back, classes, learned, model.frequent)) / np.log(10)
+            for k, text, x in zip(dealt, np.split(texts, np.cumsum(sizes)[:-1]), np.split(chances, np.cumsum(sizes)[:-1]), strict=True):
+                found, which = np.unique(text, return_inverse=True)
+                groups.append(columns["group"][k])
+                sums.append(found.astype(np.int32).tobytes() + np.bincount(which, x).astype(np.float32).tobytes())
+                heads_.append(b"")
         return pa.table({"group": pa.array(groups, pa.int64()), "head": pa.array(heads_, pa.binary()), "sums": pa.array(sums, pa.binary())})
 
     def join(table: pa.Table) -> pa.Table:
         """The sums of a slice of texts from all tasks."""
         heads, sums = table.column("head").to_pylist(), table.column("sums").to_pylist()
-        own = next(k for k, h in enumerate(heads) if h is not None)
+        own = next(k for k, h in enumerate(heads) if h)
         ids, valid = np.frombuffer(heads[own], np.int64).reshape(2, -1)
         total = np.frombuffer(sums[own]).reshape(4, -1).copy()
         for k, part in enumerate(sums):
-            if k != own:
+            if heads[k] == b"":  # chances of classes alone
+                half = len(part) // 2
+                total[2, np.frombuffer(part[:half], np.int32)] += np.frombuffer(part[half:], np.float32)
+            elif k != own:
                 part = np.frombuffer(part).reshape(4, -1)
                 total[:3, part[0].astype(np.int64)] += part[1:]
         return pa.table({"doc_id": pa.array(ids, mask=valid == 0), "n_tokens": total[3].astype(np.int64), "n_known": total[0].astype(np.int64), "base_score": total[1], "score": total[2]})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)), text)
-    found = rows.mapInArrow(score, "part int, group long, hashes binary, texts binary, classes binary, counts binary, sums binary")
+    found = rows.mapInArrow(score, "part int, group long, hashes binary, texts binary, classes binary, counts binary, sums binary, size int, places binary")
     found = found.groupBy("part").applyInArrow(look_up, "group long, head binary, sums binary")
     return found.groupBy("group").applyInArrow(join, RESULT), vocabulary.value.size
