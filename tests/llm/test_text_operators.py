@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from turnstile.llm import archives, benchmarks, components, count_tree, language_model, line_dedup, main_text, nearest, packing, repeats, shingle_join, toxicity
 
 RANDOM = random.Random(4)
@@ -149,6 +150,11 @@ def test_toxicity_weights_do_not_depend_on_the_sample(spark, monkeypatch):
     assert toxicity.train(frame.drop("toxic"), frame.drop("text")).rest == pytest.approx(0.1, abs=0.02)
 
 
+def test_no_document_is_dropped_without_labels(spark, docs, tmp_path):
+    spark.createDataFrame([(1, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_language_model_counts_and_beats_them(spark):
     """Texts of two made-up languages: what came before tells which words follow."""
     rows = [(k, " ".join(RANDOM.choices(WORDS[:50] if k % 2 else WORDS[50:100], k=60))) for k in range(200)] + [(200, None)]

@@ -90,7 +90,7 @@ def grammar() -> Transducer:
 class Scorer:
     """The grammar with its learned stems and weights."""
 
-    def __init__(self, stems: Iterable[str], weights: dict[str, float], rest: float):
+    def __init__(self, stems: Iterable[str], weights: dict[str, float], rest: float | None):
         self.stems, self.weights, self.rest = set(stems), weights, rest
         self.symbols = {w: symbol for symbol, words in WORDS.items() for w in words.split()}
         self.machine = grammar()
@@ -118,8 +118,11 @@ class Scorer:
                 if out.startswith(("insult", "threat")):
                     yield out
 
-    def score(self, text: str) -> float:
-        """The chance that at least one matched pattern is toxic, from 0 to 1."""
+    def score(self, text: str) -> float | None:
+        """The chance that at least one matched pattern is toxic, from 0 to 1; None if
+        nothing was learned."""
+        if self.rest is None:
+            return None
         clean = 1 - self.rest
         for pattern in self.patterns(text):
             clean *= 1 - self.weights.get(pattern, self.rest)
@@ -179,11 +182,13 @@ def train(docs: DataFrame, labels: DataFrame) -> Scorer:
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True)]
+        if not rows:
+            return
         made = learn(rows, stand_for)
         yield pa.RecordBatch.from_pydict({"model": [json.dumps([sorted(made.stems), made.weights, made.rest])]})
 
     model = texts.select("text", "toxic").repartition(1).mapInArrow(fit, "model string").first()
-    return Scorer(*json.loads(model[0])) if model else Scorer([], {}, 0.0)
+    return Scorer(*json.loads(model[0])) if model else Scorer([], {}, None)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -192,7 +197,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     `labels` (doc_id, toxic) is used for learning alone; a document with several labels
     counts as toxic if one says so, and null labels are ignored. Null and empty texts get
     the share of toxic texts among those without any pattern. Without labels every score
-    is 0.5. A column of `docs` named toxicity is replaced."""
+    is null. A column of `docs` named toxicity is replaced."""
     docs = docs.drop("toxicity")
     sent = docs.sparkSession.sparkContext.broadcast(_parts(train(docs, labels)))
 
