@@ -2,7 +2,7 @@
 
 Passages of LENGTH bytes that are equal contain the same anchor, the least of their short
 substrings by hash, at the same place. Tasks therefore get all surroundings of an anchor,
-laid out with the anchor in the same columns, and build a run-length positional
+laid out with the anchor in the same columns, and build a positional
 Burrows-Wheeler index over them: column by column, rows stay sorted by what precedes the
 column, and only the ends of runs of equal bytes need comparing anew. The index gives each
 row's matching statistics, hence the rows that share LENGTH bytes up to a column.
