@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from turnstile.llm import archives, benchmarks, language_model, line_dedup, main_text, nearest, packing, repeats, shingle_join, toxicity
+from turnstile.llm import archives, benchmarks, filter_audit, language_model, line_dedup, main_text, nearest, packing, permutation_index, repeats, shingle_join, source_divergence, toxicity
 from turnstile.sources.store import workspace
 
 TOKENIZER = "word_bpe_49k.json"
@@ -73,3 +73,19 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     apart = toxicity.held_out(F.col("doc_id"), 5, 1)
     scored, size = language_model.score_texts(docs, ~apart)
     return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(size).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth, by inner product."""
+    vectors = _table(spark, folder, "embeddings")
+    return permutation_index.search(permutation_index.build_index(vectors), vectors.filter(F.col("vec_id") % 20 == 0), 20)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def source_word_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
