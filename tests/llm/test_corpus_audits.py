@@ -103,7 +103,7 @@ def plain_divergence(rows):
     return found
 
 
-@pytest.mark.parametrize("block", [1 << 18, 20])
+@pytest.mark.parametrize("block", [1 << 14, 20])
 def test_divergence_equals_a_sum_over_terms(docs, rows, monkeypatch, block):
     """Also with a vocabulary that is cut into many blocks."""
     monkeypatch.setattr(source_divergence, "BLOCK", block)

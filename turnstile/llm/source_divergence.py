@@ -25,8 +25,9 @@ LEAST_DOCUMENTS, TOP_TERMS = 3, 200
 #: Chances are whole numbers out of this.
 ONE = 1_000_000_000
 
-#: Terms of a language that are compared in one task, about.
-BLOCK = 1 << 18
+#: Terms of a language that are compared in one task, about; more if it has more pairs of
+#: sources than that, so that there are never more sums than terms.
+BLOCK = 1 << 14
 
 #: Columns by which the vocabulary is sorted, fullest first.
 SORTED_BY = 8
@@ -147,11 +148,11 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     groups = groups.join(vocabulary, "lang", "left").fillna(0, ["n", "terms", "all"])
     groups = groups.select("lang", "source", "terms", (F.col("n") + F.col("terms")).alias("total"), (F.col("all") + F.col("terms")).alias("lang_total")).checkpoint()
 
-    blocks = F.floor(F.col("terms") / BLOCK).cast("int") + 1
-    by_lang = groups.select("lang", blocks.alias("blocks")).distinct()
+    by_lang = groups.groupBy("lang").agg(F.max("terms").alias("terms"), F.count("*").alias("sources"))
+    by_lang = by_lang.selectExpr("lang", f"cast(terms div greatest({BLOCK}, sources * sources) as int) + 1 as blocks")
     patterns = kept.groupBy("lang", "counts").agg(F.count("*").alias("terms")).join(by_lang, "lang")
     patterns = patterns.withColumn("block", F.pmod(F.xxhash64("counts"), "blocks").cast("int")).select("lang", "block", "counts", "terms")
-    asked = groups.select("lang", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "source", "total")
+    asked = groups.join(by_lang, "lang").select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", "total")
     pairs = patterns.groupBy("lang", "block").cogroup(asked.groupBy("lang", "block")).applyInArrow(_pairs, "lang string, source string, item string, value long")
     pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
