@@ -32,8 +32,12 @@ def first_wins(register: DataFrame, key: str = "_id", order: str = "file_row") -
 
 def stage_register(register: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
     """Key the log by event id and add local time and both calendar dates."""
-    ev = first_wins(register)
-    return ev.select(
+    return stage_keyed_register(first_wins(register), offset_hours)
+
+
+def stage_keyed_register(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
+    """Add local time and both calendar dates to a log already keyed by event id."""
+    return events.select(
         "_id",
         "user_id",
         "venue_id",

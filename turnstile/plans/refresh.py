@@ -22,7 +22,7 @@ from turnstile.operators.analytics import join_null_safe
 from turnstile.operators.dimensions import dim_partners, dim_venues
 from turnstile.operators.usage import daily_usage, label_usage
 from turnstile.plans.fact import USAGE_EVENT_COLUMNS, build_fact
-from turnstile.sources.csv import read_raw_csv
+from turnstile.sources.csv import POSITION, read_raw_csv, read_unnumbered_register
 from turnstile.sources.schemas import (
     FACT_COLUMNS,
     FACT_KEY,
@@ -33,7 +33,7 @@ from turnstile.sources.schemas import (
     REGISTER,
     VENUE_CAPACITY,
 )
-from turnstile.sources.store import TableStore, checkpoint_root
+from turnstile.sources.store import Publication, TableStore, checkpoint_root
 from turnstile.sources.tables import RawTables
 
 STAGED_NAMES = {
@@ -74,29 +74,71 @@ def ingest_csv(spark: SparkSession, path: str, table: str, store: TableStore, mu
     return out
 
 
+def ingest_unnumbered_register(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
+    """Load a check-in log upload without row numbers into the raw register,
+    replacing it: the row that stands first in the upload wins its event id, and rows
+    without an id are all kept. Returns the published table."""
+    upload = read_unnumbered_register(spark, path)
+    with store.begin() as pub:
+        out = pub.write(REGISTER, staging.first_wins(upload, order=POSITION).drop(POSITION))
+    return out
+
+
+def rebuild_tables(pub: Publication, raw: RawTables, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
+    """Write the raw layer, the staged tables, both dimensions, the fact and the quality
+    report into one publication; returns the report.
+
+    `raw.register` must already be keyed by event id. Each table is built from the
+    stored table before it, so the log is keyed and parsed once.
+    """
+    reg = pub.write(REGISTER, raw.register)
+    pol = pub.write(POLICIES, raw.policies)
+    vcap = pub.write(VENUE_CAPACITY, raw.venue_capacity)
+    pcap = pub.write(PARTNER_CAPACITY, raw.partner_capacity)
+    stored = RawTables(reg, pol, vcap, pcap)
+    pub.write(STAGED_NAMES[REGISTER], staging.stage_keyed_register(reg, offset_hours))
+    pub.write(STAGED_NAMES[POLICIES], staging.stage_policies(pol))
+    svc = pub.write(STAGED_NAMES[VENUE_CAPACITY], staging.stage_venue_capacity(vcap))
+    spc = pub.write(STAGED_NAMES[PARTNER_CAPACITY], staging.stage_partner_capacity(pcap))
+    dv = pub.write("dim_venues", dim_venues(reg, pol, vcap, offset_hours))
+    dp = pub.write("dim_partners", dim_partners(pol))
+    usage = daily_usage(reg, pol, vcap, pcap, offset_hours=offset_hours)
+    fact = pub.write("fact_daily_usage", label_usage(usage, dv, dp))
+    return pub.write("quality_report", Q.quality_report(stored, reg, svc, spc, fact))
+
+
 def daily_refresh(raw: RawTables, store: TableStore, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
-    """The scheduled job: raw layer, staged tables, both dimensions, the fact
-    and the quality report, rebuilt in full and published together.
+    """The scheduled job over tables as delivered: everything rebuilt in full and
+    published together. Failing checks do not stop the run; the report is returned
+    for the caller to act on."""
+    with store.begin() as pub:
+        report = rebuild_tables(pub, raw.replace(register=staging.first_wins(raw.register)), offset_hours)
+    return report
+
+
+def refresh_from_uploads(
+    spark: SparkSession, files: dict[str, str], store: TableStore, offset_hours: int = DEFAULT_OFFSET_HOURS
+) -> DataFrame:
+    """The scheduled job from the four CSV uploads to the report of all data checks.
 
-    Each table is built from the stored table before it, so the keyed register
-    is computed once. Failing checks do not stop the run; the report is returned
-    for the caller to act on.
+    The check-in log comes without row numbers, so its rows win their event ids by
+    position, and `file_row` stays NULL in the raw and staged register. All tables
+    become visible together once the report is written: a missing file, an unknown
+    column, a cell that does not parse or a stop at any point leaves the previous
+    tables and report readable.
     """
+    missing = [t for t in RAW_TABLES if t not in files]
+    if missing:
+        raise ValueError(f"missing uploads for {missing}")
+    register = staging.first_wins(read_unnumbered_register(spark, files[REGISTER]), order=POSITION)
+    raw = RawTables(
+        register=register.withColumn("file_row", F.lit(None).cast("long")).drop(POSITION),
+        policies=read_raw_csv(spark, files[POLICIES], POLICIES, multiline=True),
+        venue_capacity=read_raw_csv(spark, files[VENUE_CAPACITY], VENUE_CAPACITY, multiline=True),
+        partner_capacity=read_raw_csv(spark, files[PARTNER_CAPACITY], PARTNER_CAPACITY, multiline=True),
+    )
     with store.begin() as pub:
-        reg = pub.write(REGISTER, staging.first_wins(raw.register))
-        pol = pub.write(POLICIES, raw.policies)
-        vcap = pub.write(VENUE_CAPACITY, raw.venue_capacity)
-        pcap = pub.write(PARTNER_CAPACITY, raw.partner_capacity)
-        stored = RawTables(reg, pol, vcap, pcap)
-        pub.write(STAGED_NAMES[REGISTER], staging.stage_register(reg, offset_hours))
-        pub.write(STAGED_NAMES[POLICIES], staging.stage_policies(pol))
-        svc = pub.write(STAGED_NAMES[VENUE_CAPACITY], staging.stage_venue_capacity(vcap))
-        spc = pub.write(STAGED_NAMES[PARTNER_CAPACITY], staging.stage_partner_capacity(pcap))
-        dv = pub.write("dim_venues", dim_venues(reg, pol, vcap, offset_hours))
-        dp = pub.write("dim_partners", dim_partners(pol))
-        usage = daily_usage(reg, pol, vcap, pcap, offset_hours=offset_hours)
-        fact = pub.write("fact_daily_usage", label_usage(usage, dv, dp))
-        report = pub.write("quality_report", Q.quality_report(stored, reg, svc, spc, fact))
+        report = rebuild_tables(pub, raw, offset_hours)
     return report
 
 

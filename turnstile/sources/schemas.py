@@ -40,6 +40,8 @@ REGISTER_SCHEMA = _schema(
     ("event_type", S),
     ("file_row", L),
 )
+# The register as uploaded: the position in the file takes the place of file_row.
+UNNUMBERED_REGISTER_SCHEMA = T.StructType(REGISTER_SCHEMA.fields[:-1])
 POLICIES_SCHEMA = _schema(
     ("date", D),
     ("partner_id", S),
