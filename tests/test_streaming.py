@@ -1,15 +1,19 @@
 """Streaming jobs, run over landed files with a stop and restart in the middle,
 end with the batch results; late lower file_row rows replace earlier winners."""
 
+import datetime as dt
 import os
 
+import pytest
 from fixture import REGISTER, expected_fact, raw_tables, register_rows, sorted_rows
 from pyspark.sql import functions as F
 
 from turnstile.operators import audits
 from turnstile.operators.staging import first_wins
+from turnstile.plans.fact import build_fact
 from turnstile.sources.schemas import REGISTER_SCHEMA
-from turnstile.streaming import jobs
+from turnstile.streaming import batch_log, jobs
+from turnstile.streaming.register import event_winners, register_stream
 
 
 def _land(spark, rows, folder, chunk):
@@ -60,3 +64,76 @@ def test_quarantine_stream_matches_batch(spark, tmp_path):
     expected = sorted((r.file_row, r._id, r.reason) for r in batch.filter(F.col("reason").isNotNull()).collect())
     assert sorted((r.file_row, r._id, r.reason) for r in bad.collect()) == expected
     assert clean.count() + bad.count() == len(rows)
+
+
+def test_stop_during_a_write_loses_nothing(spark, tmp_path, monkeypatch):
+    """Stopped at each write of the second batch in turn, then run again."""
+    usual = batch_log.BatchLog._write
+    for stop_at in range(3):
+        folder = tmp_path / str(stop_at)
+        landing, work, writes = f"{folder}/landing", f"{folder}/work", []
+
+        def write(log, level, first, rows):
+            writes.append(first)
+            if writes.count(1) > stop_at:
+                usual(log, level, first, rows.limit(1))
+                raise RuntimeError("stopped")
+            usual(log, level, first, rows)
+
+        for i, rows in enumerate(_arrival_batches()):
+            _land(spark, rows, landing, i)
+        with monkeypatch.context() as patch:
+            patch.setattr(batch_log.BatchLog, "_write", write)
+            with pytest.raises(Exception, match="stopped"):
+                jobs.stream_daily_usage(spark, landing + "/*", work, raw_tables(spark))
+        out = jobs.stream_daily_usage(spark, landing + "/*", work, raw_tables(spark))
+        assert sorted_rows(out) == expected_fact()
+
+
+def test_venue_without_event_times_is_numbered(spark, tmp_path):
+    """A made-up venue whose only event has no time still takes part in the labels."""
+    early = [("x1", "u1", "aa", None, None, "enter", "user", "scan", 99)]
+    out = _split_runs(spark, tmp_path, jobs.stream_daily_usage, [register_rows(), early], snapshots=raw_tables(spark))
+    raw = raw_tables(spark)
+    raw = raw.replace(register=spark.createDataFrame([*register_rows(), *early], REGISTER_SCHEMA))
+    assert sorted_rows(out) == sorted_rows(build_fact(raw).fact)
+
+
+def test_merged_segments_equal_single_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "FAN_IN", 2)
+    log = batch_log.BatchLog(spark, f"{tmp_path}/log", "k long, n long", lambda r: r.groupBy("k", "day").sum("n").select("k", F.col("sum(n)").alias("n"), "day"))
+    for batch in range(7):
+        log.append(batch, spark.createDataFrame([(k, 1, f"d{k % 2}") for k in range(batch + 1)], "k long, n long, day string"))
+        assert sorted((r.k, r.n) for r in log.read(batch).collect()) == [(k, batch + 1 - k) for k in range(batch + 1)]
+    assert {r.k for r in log.read(6, ["d1"]).collect()} == {1, 3, 5}
+    assert log.read(-1).count() == 0
+
+
+def test_winners_are_kept_without_python(spark, tmp_path):
+    _land(spark, register_rows(), f"{tmp_path}/in", 0)
+    for first_arrival in (True, False):
+        winners = event_winners(register_stream(spark, f"{tmp_path}/in/*"), first_arrival)
+        plan = winners._jdf.queryExecution().toString()
+        assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_closed_hours_count_re_sent_rows_once(spark, tmp_path):
+    """Made-up events of one venue: e2 is sent again in the same and in the next batch, two
+    events have no id, and one event is far too late."""
+    def event(row, key, time, name="enter"):
+        at = dt.datetime.fromisoformat(f"2024-10-01 {time}")
+        return (key, "u1", "va", at, at, name, "user", "scan", row)
+
+    first = [event(0, "e1", "05:10:00"), event(1, "e2", "05:20:00"), event(2, "e2", "05:20:00"), event(3, None, "05:30:00"), event(4, None, "05:30:00")]
+    second = [event(5, "e2", "05:20:00"), event(6, "e3", "05:50:00", "leave"), event(7, "e4", "06:59:00", "denied")]
+    later = [event(8, "e5", "12:00:00")], [event(9, "e6", "05:00:00"), event(10, "e7", "12:30:00")]
+    out = _split_runs(spark, tmp_path, jobs.stream_hourly_checkins_watermarked, [first, second, *later])
+    closed = {r.hour_start.hour: (r.enters, r.leaves, r.other_events) for r in out.collect()}
+    assert closed == {9: (4, 1, 0), 10: (0, 0, 1)}
+
+
+def test_visitor_sketches_merge_across_batches(spark, tmp_path):
+    rows = [(f"e{k}", f"u{k % 300}", "va", None, dt.datetime(2024, 10, 1, 8), "enter", "user", "scan", k) for k in range(900)]
+    out = _split_runs(spark, tmp_path, jobs.stream_approx_daily_visitors, [rows[:250], rows[250:600], rows[600:] + rows[:9]])
+    [row] = out.collect()
+    assert abs(row.visitors_estimate - 300) <= 15

@@ -1,21 +1,10 @@
 """Structured Streaming over the check-in log.
 
-The log arrives as files in a folder (`register_stream`). One stateful operator
-keyed by event id keeps the row that currently wins each id in Spark's state
-store, so only the ids of a micro-batch are looked up, however long the stream
-runs:
-
-* `first_arrival` mode: the first row to arrive for an id wins (lowest file_row
-  within its micro-batch); later rows of the id are dropped.
-* `lowest_file_row` mode: the row with the lowest file_row wins even when it
-  arrives later; the operator then emits a retraction (sign -1) of the row it
-  replaces along with the new row (sign +1).
-
-Sinks are idempotent per micro-batch: a batch that is re-run after a failure
-rewrites the same files, so restarts neither lose nor repeat rows. Derived tables
-are partitioned by local day and each batch rewrites only the days it touches,
-recomputed with the batch operators of `turnstile.operators` from the stored
-keyed log.
+The log arrives as files in a folder (`register_stream`). `event_winners` keeps, for
+every event id, the row that currently wins it as the state of a streaming
+aggregation, so only the ids of a micro-batch are looked up, however long the stream
+runs. Either the lowest `file_row` wins, also when it arrives later, or the row that
+arrives first.
 """
 
 from __future__ import annotations
@@ -30,9 +19,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from turnstile.functions import DEFAULT_OFFSET_HOURS, EVENT_NAMES, EVENT_TYPES, local_date
 from turnstile.sources.schemas import REGISTER_CONTENT_COLUMNS, REGISTER_SCHEMA
+from turnstile.streaming.batch_log import NO_DAY
 
 COLUMNS = [f.name for f in REGISTER_SCHEMA.fields]
-CHANGE_SCHEMA = T.StructType(REGISTER_SCHEMA.fields + [T.StructField("sign", T.IntegerType())])
 STATE_SCHEMA = T.StructType(list(REGISTER_SCHEMA.fields))
 REASON_SCHEMA = T.StructType(REGISTER_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
@@ -42,7 +31,7 @@ def register_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     return spark.readStream.schema(REGISTER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _event_key() -> F.Column:
+def event_key() -> F.Column:
     # Every NULL-id row is an event of its own, keyed by its file_row.
     return F.coalesce(F.col("_id"), F.concat(F.lit("\u0000"), F.col("file_row").cast("string")))
 
@@ -61,41 +50,32 @@ def _row(pdf: pd.DataFrame, i) -> tuple:
     return tuple(_plain(pdf.at[i, c]) for c in COLUMNS)
 
 
-def _frame(rows: list[tuple], signs: list[int]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=COLUMNS)
-    out["sign"] = signs
-    return out
-
-
-def _winner_changes(lowest_file_row: bool):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(batches), ignore_index=True)
-        best = _row(batch, batch["file_row"].idxmin())
-        if not state.exists:
-            state.update(best)
-            yield _frame([best], [1])
-            return
-        held = tuple(state.get)
-        if lowest_file_row and best[COLUMNS.index("file_row")] < held[COLUMNS.index("file_row")]:
-            state.update(best)
-            yield _frame([held, best], [-1, 1])
-
-    return step
+def event_winners(stream: DataFrame, first_arrival: bool = False, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
+    """For every event id in a micro-batch, with all rows that have arrived so far:
+
+    * `row`: the winning row, with `arrived`, the time of its batch;
+    * `first`, `last`: the times of the first and the latest batch with the id, so a new
+      id has equal ones, and a winner that arrived in `last` is new;
+    * `days`: the local days of all its rows.
+
+    The lowest `file_row` wins; with `first_arrival`, the lowest one of the first batch.
+    """
+    # Constant within a micro-batch, and the same when the batch is run again.
+    arrived = F.current_timestamp().alias("arrived")
+    order = [arrived, F.col("file_row")] if first_arrival else [F.col("file_row"), arrived]
+    row = F.struct(*order, *(c for c in COLUMNS if c != "file_row"))
+    keyed = stream.select(event_key().alias("key"), row.alias("row"), day_name(offset_hours).alias("day"))
+    return keyed.groupBy("key").agg(
+        F.min("row").alias("row"),
+        F.min("row.arrived").alias("first"),
+        F.max("row.arrived").alias("last"),
+        F.collect_set("day").alias("days"),
+    )
 
 
-def winner_changes(stream: DataFrame, lowest_file_row: bool) -> DataFrame:
-    """Signed changes of the winning row per event id (see module docstring)."""
-    return (
-        stream.withColumn("_key", _event_key())
-        .groupBy("_key")
-        .applyInPandasWithState(
-            _winner_changes(lowest_file_row),
-            CHANGE_SCHEMA,
-            STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
+def day_name(offset_hours: int = DEFAULT_OFFSET_HOURS) -> F.Column:
+    """The local day of an event as text, or NO_DAY without an event time."""
+    return F.coalesce(local_date("event_timestamp", offset_hours).cast("string"), F.lit(NO_DAY))
 
 
 def _quarantine_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -124,7 +104,7 @@ def quarantine_stream(stream: DataFrame) -> DataFrame:
     """Each arriving row with the first rule that rejects it (NULL when clean),
     the earliest-arriving row of an id being the only one that can be clean."""
     return (
-        stream.withColumn("_key", _event_key())
+        stream.withColumn("_key", event_key())
         .groupBy("_key")
         .applyInPandasWithState(_quarantine_step, REASON_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
