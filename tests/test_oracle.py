@@ -4,7 +4,7 @@ on the tables with nulls, repeated rows and repeated keys."""
 import pytest
 from compare import assert_same, data_dir
 
-from turnstile.operators import analytics, audits, dimensions, history, models, quality, staging, usage
+from turnstile.operators import analytics, audits, dimensions, history, members, models, quality, scenarios, staging, usage
 from turnstile.plans import fact, jobs
 
 CASES = {
@@ -57,6 +57,11 @@ CASES = {
     "frequent_visitors_topk": analytics.FREQUENT_VISITORS_TOPK_SQL,
     "event_source_mix": analytics.EVENT_SOURCE_MIX_SQL,
     "venue_daily_flow": analytics.VENUE_DAILY_FLOW_SQL,
+    "simultaneous_presence": members.SIMULTANEOUS_PRESENCE_SQL,
+    "member_churn": members.MEMBER_CHURN_SQL,
+    "member_cohort_retention": members.MEMBER_COHORT_RETENTION_SQL,
+    "occupancy_as_of": scenarios.OCCUPANCY_AS_OF_SQL,
+    "policy_what_if": scenarios.POLICY_WHAT_IF_SQL,
     "partner_daily_rollup": analytics.PARTNER_DAILY_ROLLUP_SQL,
     "denied_entries_daily": analytics.DENIED_ENTRIES_DAILY_SQL,
     "venue_monthly_summary": analytics.VENUE_MONTHLY_SUMMARY_SQL,

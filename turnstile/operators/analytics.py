@@ -583,6 +583,7 @@ def utilization_percentiles(fact: DataFrame) -> DataFrame:
         MODE_KEYS,
         "capacity_utilization",
         {"p50": nearest_rank(50), "p90": nearest_rank(90), "p99": nearest_rank(99)},
+        width=0.01,
     )
     top = rows.groupBy(*MODE_KEYS).agg(F.max("capacity_utilization").alias("max_utilization"))
     return join_null_safe(picked, top, MODE_KEYS).select(
@@ -684,7 +685,7 @@ TIE_SENSITIVITY_REPORT_SQL = S.with_ctes(
          AND t.gv IS NOT DISTINCT FROM p.gv AND t.access_distribution = p.access_distribution
     WHERE p.lf <> p.ef""",
 )
-_VISITS = (
+VISITS_CTES = (
     S.EVENTS
     + """,
 e AS (
@@ -703,9 +704,9 @@ visits AS (
     FROM e WHERE event_name = 'enter'
 )"""
 )
-VISIT_SESSIONS_SQL = S.with_ctes(_VISITS, "SELECT * FROM visits")
+VISIT_SESSIONS_SQL = S.with_ctes(VISITS_CTES, "SELECT * FROM visits")
 VISIT_DURATION_STATS_SQL = S.with_ctes(
-    _VISITS,
+    VISITS_CTES,
     """SELECT venue_id, local_date, CAST(count(*) AS BIGINT) AS visits,
               CAST(count(*) FILTER (WHERE leave_at IS NULL) AS BIGINT) AS open_visits,
               CAST(count(*) FILTER (WHERE leave_at IS NOT NULL) AS BIGINT) AS closed,

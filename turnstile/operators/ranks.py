@@ -20,22 +20,38 @@ def value_at_ranks(
     keys: list[str],
     value: str,
     ranks: dict[str, Callable[[Column], Column]],
+    width: float | None = None,
 ) -> DataFrame:
     """Per group: `n` (non-NULL values) and, for each name in `ranks`, the value
-    at 1-based position ranks[name](n) in ascending order."""
+    at 1-based position ranks[name](n) in ascending order. `width` cuts a group into
+    ranges of values that wide, which are ordered apart."""
+    group = F.struct(*keys).alias("_g")  # equal also where keys are NULL
+    part = F.lit(0) if width is None else F.floor(F.col(value) / width)
     counts = (
         df.filter(F.col(value).isNotNull())
-        .groupBy(*keys, value)
+        .groupBy(group, part.alias("_part"), value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    cum = counts.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(whole))
+    upto = Window.partitionBy("_g", "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("_cum", F.sum("_c").over(upto))
+    if width is None:
+        cum = cum.withColumn("_n", F.sum("_c").over(Window.partitionBy("_g", "_part")))
+    else:
+        before = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = counts.groupBy("_g", "_part").agg(F.sum("_c").alias("_size"))
+        parts = parts.select(
+            "_g",
+            "_part",
+            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
+            F.sum("_size").over(Window.partitionBy("_g")).alias("_n"),
+        )
+        cum = cum.join(parts, ["_g", "_part"]).withColumn("_cum", F.col("_cum") + F.col("_before"))
     picks = []
     for name, rank in ranks.items():
         r = rank(F.col("_n"))
         picks.append(F.max(F.when((F.col("_cum") - F.col("_c") < r) & (r <= F.col("_cum")), F.col(value))).alias(name))
-    return cum.groupBy(*keys).agg(F.max("_n").cast("long").alias("n"), *picks)
+    found = cum.groupBy("_g").agg(F.max("_n").cast("long").alias("n"), *picks)
+    return found.select(*(F.col(f"_g.{k}").alias(k) for k in keys), "n", *ranks)
 
 
 def median_of(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:

@@ -8,6 +8,7 @@ read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,10 @@ from turnstile.functions import ACROSS_LOCATIONS, PER_VENUE
 from turnstile.operators import analytics as R
 from turnstile.operators import audits as A
 from turnstile.operators import history as H
-from turnstile.operators import quality as Q
+from turnstile.operators import members as P
 from turnstile.operators import models as M
+from turnstile.operators import quality as Q
+from turnstile.operators import scenarios as W
 from turnstile.operators import sketches as K
 from turnstile.operators import staging
 from turnstile.operators.dimensions import dim_partners as _dim_partners
@@ -337,6 +340,29 @@ def denied_entries_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.denied_entries_daily(_keyed(spark, input_dir)[1])
 
 
+def simultaneous_presence(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.simultaneous_presence(R.visit_sessions(_keyed(spark, input_dir)[1]))
+
+
+def member_churn(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw, ev = _keyed(spark, input_dir)
+    return P.member_churn(ev, raw.policies)
+
+
+def member_cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    return P.member_cohort_retention(_keyed(spark, input_dir)[1])
+
+
+def occupancy_as_of(spark: SparkSession, input_dir: str, as_of: dt.datetime = dt.datetime(2024, 11, 15, 18)) -> DataFrame:
+    raw, ev = _keyed(spark, input_dir)
+    return W.occupancy_as_of(ev, raw.policies, as_of)
+
+
+def policy_what_if(spark: SparkSession, input_dir: str) -> DataFrame:
+    raw, ev = _keyed(spark, input_dir)
+    return W.policy_what_if(ev, raw.policies, raw.venue_capacity, raw.partner_capacity)
+
+
 def partner_daily_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.partner_daily_rollup(fact_frame(spark, input_dir))
 

@@ -33,10 +33,12 @@ from turnstile.operators.dimensions import dim_partners as _dim_partners
 from turnstile.operators.dimensions import dim_venues as _dim_venues
 from turnstile.operators.numbering import ordinal_number
 from turnstile.operators.usage import (
+    DEFAULT_BUCKET_SECONDS,
     GROUP_KEYS,
     attach_capacity,
     policy_pairs,
     running_peaks,
+    time_bucket,
     unique_visitors,
 )
 from turnstile.sources.schemas import USAGE_COLUMNS
@@ -138,8 +140,15 @@ def enter_filter(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _running(pairs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy("ts", "delta", "file_row").rowsBetween(Window.unboundedPreceding, 0)
-    return pairs.select(*keys, "_id", "file_row", "ts", "delta", F.sum("delta").over(w).cast("long").alias("occupancy"))
+    """Running sums within time slices, each opened by the sum of the slices before it, so
+    that no whole day of a venue or partner is sorted in one task."""
+    sliced = pairs.select("*", F.struct(*keys).alias("_g"), time_bucket(F.col("ts"), DEFAULT_BUCKET_SECONDS).alias("_slice"))
+    before = Window.partitionBy("_g").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    openings = sliced.groupBy("_g", "_slice").agg(F.sum("delta").alias("_sum"))
+    openings = openings.select("_g", "_slice", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_opening"))
+    w = Window.partitionBy("_g", "_slice").orderBy("ts", "delta", "file_row").rowsBetween(Window.unboundedPreceding, 0)
+    rows = sliced.withColumn("_within", F.sum("delta").over(w)).join(openings, ["_g", "_slice"])
+    return rows.select(*keys, "_id", "file_row", "ts", "delta", (F.col("_opening") + F.col("_within")).cast("long").alias("occupancy"))
 
 
 def venue_running_occupancy(spark: SparkSession, input_dir: str) -> DataFrame:
