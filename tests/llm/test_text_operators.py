@@ -207,3 +207,64 @@ def test_points_never_rule_out_a_similar_set():
     for k, a in enumerate(sets):
         similar = {j for j, b in enumerate(sets) if 10 * min(len(a), len(b)) >= 9 * max(len(a), len(b))}
         assert similar <= set(count_tree.CountTree(points).search(points[k], 90).tolist())
+
+
+def test_bands_bring_similar_lines_together():
+    """Of made-up lines around a Jaccard similarity of 0.8 to 0.85, 99 in 100 share a band."""
+    shared = similar = 0
+    for _ in range(600):
+        a = prose(40)
+        cut = list(a)
+        for _ in range(RANDOM.randint(1, 4)):
+            cut[RANDOM.randrange(len(cut))] = RANDOM.choice("0123456789")
+        data = np.frombuffer(f"{a}\n{''.join(cut)}".encode(), np.uint8)
+        spans = np.array([0, len(a) + 1]), np.array([len(a), len(data)])
+        hashes, counts = line_dedup.shingles(data, *spans)
+        x, y = set(hashes[: counts[0]].tolist()), set(hashes[counts[0] :].tolist())
+        if 0.8 <= len(x & y) / len(x | y) <= 0.85:
+            similar += 1
+            keys = line_dedup.bands(data, *spans)
+            shared += bool((keys[0] == keys[1]).any())
+    assert similar > 50 and shared >= 0.97 * similar
+
+
+def test_similar_lines_go_as_in_a_plain_comparison(spark):
+    """Made-up lines with small changes, short and blank ones, and lines of other scripts; the
+    columns clash with names that the operator could use."""
+    families = [prose(25) for _ in range(12)]
+    rows = []
+    for k in range(40):
+        lines = []
+        for _ in range(RANDOM.randint(0, 5)):
+            line = RANDOM.choice(families)
+            at = RANDOM.randrange(len(line))
+            lines.append(RANDOM.choice([line[:at] + "Q" + line[at + 1 :], line, line.upper(), prose(12), "", " \t", " ", "ok", "東京" * 9]))
+        rows.append((k, "\n".join(lines)))
+
+    def sets(line):
+        line = re.sub("[A-Z]", lambda m: m[0].lower(), line)
+        return {line[i : i + 8] for i in range(max(1, len(line) - 7))}
+
+    places = [(i, n, sets(line)) for i, text in rows for n, line in enumerate(text.split("\n")) if re.search(r"[^\x00-\x20]", line)]
+    group = list(range(len(places)))
+    for _ in range(3):
+        for a in range(len(places)):
+            for b in range(a):
+                if 10 * len(places[a][2] & places[b][2]) >= 8 * len(places[a][2] | places[b][2]):
+                    group[a] = group[b] = min(group[a], group[b])
+    gone = {places[k][:2] for k in range(len(places)) if group[k] != k}
+    frame = spark.createDataFrame([(*r, 1, "x", None) for r in rows], "doc_id long, text string, removed int, _doc string, _cut string")
+    found = line_dedup.drop_repeated_lines(frame)
+    assert found.columns == [*frame.columns, "n_lines", "n_removed"]
+    for r in found.collect():
+        lines = rows[r.doc_id][1].split("\n")
+        assert r.text == "\n".join(line for n, line in enumerate(lines) if (r.doc_id, n) not in gone)
+        assert (r.n_lines, r.n_removed) == (sum(p[0] == r.doc_id for p in places), sum(g[0] == r.doc_id for g in gone))
+
+
+def test_no_document_with_text_left_is_dropped_for_repeated_lines(spark, tmp_path):
+    own = prose(20)
+    rows = [(1, " \n" + prose(20), "en", 9), (2, f"{own}\n ", "en", 9), (3, own, "en", 9), (4, None, None, None), (5, "", "en", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed string, n_chars long")
+    kept = {r.doc_id: r for r in corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).collect()}
+    assert set(kept) == {1, 2, 4, 5} and own in kept[2].text and kept[2].n_chars == len(kept[2].text)

@@ -6,6 +6,7 @@ compared exactly, and similar lines form components. The first line of each stay
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from turnstile.llm.components import linked_components
 from turnstile.llm.count_tree import count_points
 from turnstile.llm.membership import may_belong, member_filter
-from turnstile.llm.spans import LOWER, mix, ranges, span_hashes, text_slices, word_spans
+from turnstile.llm.spans import LOWER, mix, ranges, span_hashes, text_slices, window_hashes, word_spans
 
 #: Characters in a shingle.
 SHINGLE = 8
@@ -27,6 +28,12 @@ ROWS, BANDS = 4, 10
 
 NOT_BREAK = np.ones(256, dtype=bool)
 NOT_BREAK[10] = False
+#: Bytes and lines that are signed at a time, so that many short lines take no more memory.
+STEP_BYTES, STEP_LINES = 1 << 16, 1 << 11
+
+#: Matches every line that isn't blank: one with a byte above that of a space.
+SEEN = re.compile(r"[^\x00-\x20]")
+
 #: Bytes that begin a character in UTF-8.
 LEADING = (np.arange(256) & 0xC0) != 0x80
 VISIBLE_START = np.arange(256) > 32
@@ -48,52 +55,62 @@ def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     leads = np.append(np.flatnonzero(LEADING[data]), len(data))
     first, last = np.searchsorted(leads, starts), np.searchsorted(leads, ends)
     counts = np.maximum(last - first - SHINGLE + 1, 1)
-    at = ranges(first, counts)
-    stop = np.minimum(at + SHINGLE, np.repeat(last, counts))
-    return span_hashes(data, leads[at], leads[stop]), counts
+    windows = np.append(window_hashes(data, leads, SHINGLE), np.zeros(SHINGLE, np.uint64))
+    hashes = windows[ranges(first, counts)]
+    short = np.flatnonzero(last - first < SHINGLE)
+    hashes[(np.cumsum(counts) - counts)[short]] = span_hashes(data, starts[short], ends[short])
+    return hashes, counts
 
 
-def bands(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Band keys of each line. The signature deals a line's shingles into slots and keeps
-    the least hash of each; a slot without any takes over from the next that has one."""
+def _bands(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     slots = ROWS * BANDS
-    line = np.repeat(np.arange(len(counts)), counts)
-    signature = np.full(len(counts) * slots, np.iinfo(np.uint64).max)
-    np.minimum.at(signature, line * slots + (hashes % np.uint64(slots)).astype(np.int64), hashes // np.uint64(slots))
+    slot = ((hashes >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
+    slot += np.repeat(np.arange(0, len(counts) * slots, slots), counts)
+    none = np.uint32((1 << 32) - 1)
+    signature = np.full(len(counts) * slots, none)
+    np.minimum.at(signature, slot, hashes.astype(np.uint32))
     signature = signature.reshape(-1, slots)
-    empty = signature == np.iinfo(np.uint64).max
-    source = np.where(np.concatenate([empty, empty], axis=1), 4 * slots, np.arange(2 * slots))
+    source = np.where(signature == none, 4 * slots, np.arange(slots)).astype(np.int16)
+    source = np.concatenate([source, source + slots], axis=1)
     source = np.minimum.accumulate(source[:, ::-1], axis=1)[:, ::-1][:, :slots]
-    signature = np.take_along_axis(signature, source % slots, axis=1) + (source - np.arange(slots)).astype(np.uint64)
+    signature = np.take_along_axis(signature, source.astype(np.int64) % slots, axis=1).astype(np.uint64)
+    signature |= (source - np.arange(slots)).astype(np.uint64) << np.uint64(32)
     keys = np.zeros((len(counts), BANDS), np.uint64)
     for row in range(ROWS):
         keys = mix(keys + signature[:, row::ROWS])
     return mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Band keys of each line. The signature deals a line's shingles into slots and keeps
+    the least hash of each; a slot without any takes over from the next that has one."""
+    found, line = [np.zeros((0, BANDS), np.int64)], 0
+    while line < len(starts):
+        stop = int(np.searchsorted(ends, starts[line] + STEP_BYTES, "right"))
+        stop = min(max(stop, line + 1), line + STEP_LINES)
+        begin = starts[line]
+        found.append(_bands(*shingles(data[begin : ends[stop - 1]], starts[line:stop] - begin, ends[line:stop] - begin)))
+        line = stop
+    return np.concatenate(found)
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where each line stands: (doc, line) and the id of its content."""
+    """Where each line stands, (doc, line), the id of its content, and its bands if it is
+    the first with that content among some texts."""
     for batch in batches:
         for first, data, offsets in text_slices(batch.column(1)):
             data = LOWER[data]
             starts, ends, text, number = line_spans(data, offsets)
             ids = span_hashes(data, starts, ends).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"doc": batch.column(0).take(pa.array(text + first)), "line": number, "item": ids})
-
-
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, item): the bands of each distinct line."""
-    for batch in batches:
-        for _, data, offsets in text_slices(batch.column(1)):
-            data = LOWER[data]
-            starts, ends, _, _ = line_spans(data, offsets)
-            ids, one = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
-            keys = bands(*shingles(data, starts[one], ends[one]))
-            yield pa.RecordBatch.from_pydict({"key": keys.ravel(), "item": np.repeat(ids, BANDS)})
+            one = np.sort(np.unique(ids, return_index=True)[1])
+            sizes = np.zeros(len(ids) + 1, np.int32)
+            sizes[one + 1] = BANDS
+            keys = pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), bands(data, starts[one], ends[one]).ravel())
+            yield pa.RecordBatch.from_pydict({"doc": batch.column(0).take(pa.array(text + first)), "line": number, "item": ids, "keys": keys})
 
 
 def _point_of_sets(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -106,9 +123,8 @@ def _point_of_sets(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
     return count_points(hashes[new], np.searchsorted(line[new], np.arange(len(counts) + 1)))
 
 
-def _texts(wanted: Broadcast, as_points: bool = False):
-    """A task that gives (item, content) of each distinct line that may be wanted, or its
-    point instead of the content."""
+def _texts(wanted: Broadcast):
+    """A task that gives (item, content, point) of each distinct line that may be wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,12 +134,9 @@ def _texts(wanted: Broadcast, as_points: bool = False):
                 ids, one = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
                 known = may_belong(wanted, ids)
                 ids, one = ids[known], one[known]
-                if as_points:
-                    yield pa.RecordBatch.from_pydict({"item": ids, "point": _point_of_sets(*shingles(data, starts[one], ends[one]))})
-                    continue
                 raw = data.tobytes()
                 content = [raw[s:e] for s, e in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
-                yield pa.RecordBatch.from_pydict({"item": ids, "content": pa.array(content, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"item": ids, "content": pa.array(content, pa.binary()), "point": _point_of_sets(*shingles(data, starts[one], ends[one]))})
 
     return run
 
@@ -161,23 +174,24 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     checkpoint folder."""
     docs = docs.drop("n_lines", "n_removed")
     source = docs.select(_row_key().alias("doc"), F.col("text").cast("string").alias("text"))
-    places = source.mapInArrow(_lines, "doc long, line long, item long").checkpoint()
+    places = source.mapInArrow(_lines, "doc long, line long, item long, keys array<long>").checkpoint()
+    lines = None
 
     def points(items: DataFrame) -> DataFrame:
-        found = source.mapInArrow(_texts(member_filter(items), as_points=True), "item long, point binary")
-        return found.join(items, "item", "left_semi").dropDuplicates(["item"])
+        # The lines that may link are read once, with what all later comparisons need.
+        nonlocal lines
+        found = source.mapInArrow(_texts(member_filter(items)), "item long, content binary, point binary")
+        lines = found.join(items, "item", "left_semi").dropDuplicates(["item"]).checkpoint()
+        return lines.select("item", "point")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().checkpoint()
-        lines = source.mapInArrow(_texts(member_filter(wanted)), "item long, content binary")
-        lines = lines.join(wanted, "item", "left_semi").dropDuplicates(["item"]).checkpoint()
         both = pairs.join(lines.select(F.col("item").alias("a"), F.col("content").alias("x")), "a").join(lines.select(F.col("item").alias("b"), F.col("content").alias("y")), "b")
         return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
 
-    components = linked_components(source.mapInArrow(_keys, "key long, item long"), points, linked, percent)
+    components = linked_components(places.select(F.explode("keys").alias("key"), "item"), points, linked, percent)
     order = docs.select(_row_key().alias("doc"), F.col("doc_id")).distinct()
     # Only lines that occur again, or have a similar one, can go.
-    places = places.join(components, "item", "left").withColumn("component", F.coalesce("component", "item"))
+    places = places.drop("keys").join(components, "item", "left").withColumn("component", F.coalesce("component", "item"))
     again = places.groupBy("component").agg(F.count("*").alias("n")).filter("n > 1").select("component")
     repeated = places.join(again, "component", "left_semi").join(order, "doc").select("component", F.struct("doc_id", "doc", "line").alias("place"))
     first = repeated.groupBy("component").agg(F.min("place").alias("first"))
@@ -193,9 +207,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             lines = [] if text is None else text.split("\n")
             gone = set() if numbers is None else set(numbers)
             kept = text if not gone else "\n".join(line for k, line in enumerate(lines) if k not in gone)
-            rows.append((kept, sum(1 for line in lines if line.strip()), len(gone)))
+            rows.append((kept, sum(1 for line in lines if SEEN.search(line)), len(gone)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])
 
-    found = docs.withColumn("_doc", _row_key()).join(removed.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    found = found.withColumn("_cut", cut(F.col("text").cast("string"), "removed"))
-    return found.select(*(F.col("_cut.text").alias(c) if c == "text" else F.col(c) for c in docs.columns), "_cut.n_lines", "_cut.n_removed")
+    # The columns of `docs` stay inside a struct, so that their names can't clash.
+    found = docs.select(_row_key().alias("doc"), F.struct(*(f"`{c}`" for c in docs.columns)).alias("row")).join(removed, "doc", "left")
+    found = found.select("row", cut(F.col("row.text").cast("string"), "removed").alias("cut"))
+    return found.select(*(F.col("cut.text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns), "cut.n_lines", "cut.n_removed")

@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 #: Bytes of text that are worked on at a time, so that the arrays beside them stay small.
 SLICE_BYTES = 1 << 20
 
+#: Windows that are hashed at a time.
+STEP = 1 << 14
+
 #: Byte table that lower-cases A-Z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -62,7 +65,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tup
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=3)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and those of its inverse."""
     up, down = (np.full(size, x % (1 << 64), dtype=np.uint64) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
@@ -87,6 +90,26 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((terms[ends] - terms[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(data: np.ndarray, edges: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the bytes from each edge to the one `width` edges later."""
+    hashes = np.empty(max(len(edges) - width, 0), np.uint64)
+    # Short steps stay in the processor's cache.
+    for at in range(0, len(hashes), STEP):
+        own = edges[at : at + STEP + width]
+        part = data[own[0] : own[-1]]
+        up, down = _powers(1 << max(15, int(len(part)).bit_length()))
+        terms = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_VALUES[part] * up[: len(part)], out=terms[1:])
+        own = own - own[0]
+        terms = terms[own]
+        found = (terms[width:] - terms[:-width]) * down[own[:-width]]
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(0xD6E8FEB86659FD93)
+        found ^= found >> np.uint64(32)
+        hashes[at : at + STEP] = found
+    return hashes
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... of every range, one range after the other."""
     total = int(counts.sum())
