@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -268,3 +269,47 @@ def test_no_document_with_text_left_is_dropped_for_repeated_lines(spark, tmp_pat
     docs = spark.createDataFrame(rows, "doc_id long, text string, removed string, n_chars long")
     kept = {r.doc_id: r for r in corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).collect()}
     assert set(kept) == {1, 2, 4, 5} and own in kept[2].text and kept[2].n_chars == len(kept[2].text)
+
+
+ARTICLE = " ".join(["The council met on Monday and agreed on a new plan for the harbour."] * 6)
+NAVIGATION = "<ul><li><a href=/>Home</a></li><li><a href=/news>News</a></li></ul>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body class="single right-sidebar"><nav>{NAVIGATION}</nav><article class="post comments-open"><p>{ARTICLE}</p></article></body>',
+        f'<body class="no-sidebar"><div class=content><h1></h1><p>{ARTICLE}</p></div><footer>Imprint</footer></body>',
+        f"<form action=/><header>{NAVIGATION}</header><article><p>{ARTICLE}</p></article><footer>Imprint</footer></form>",
+        f"<nav>{NAVIGATION}<article><p>{ARTICLE}</p></article>",
+        f"<article><a title=it's></a><p>{ARTICLE}</p></article><footer>It's ours</footer>",
+        f"<article><p>{ARTICLE}</p></article><div id=comments><article class=comment><p>{ARTICLE * 3}</p></article></div>",
+    ],
+)
+def test_main_text_of_unusual_pages(page):
+    """Made-up pages whose outer elements or quotes could be misread."""
+    assert main_text.main_text(page) == ARTICLE
+
+
+def test_broken_markup_takes_linear_time():
+    for piece in ("<a title='", '<a b="', "<a ", "<!", "<p class=x'>"):
+        times = []
+        for n in (20_000, 80_000):
+            start = time.perf_counter()
+            list(main_text.MARKUP.finditer(piece * n))
+            times.append(time.perf_counter() - start)
+        assert times[1] < 12 * times[0] + 0.05
+
+
+def test_minimum_cut_equals_the_best_labelling():
+    for _ in range(60):
+        n = RANDOM.randint(1, 7)
+        terminals = [(RANDOM.random() * 3, RANDOM.random() * 3) for _ in range(n)]
+        edges = [(a, b, RANDOM.random()) for a in range(n) for b in range(a) if RANDOM.random() < 0.6]
+
+        def cost(labels):
+            own = sum(sink if keep else source for keep, (source, sink) in zip(labels, terminals, strict=True))
+            return own + sum(c for a, b, c in edges if labels[a] != labels[b])
+
+        best = min(cost([m >> k & 1 == 1 for k in range(n)]) for m in range(1 << n))
+        assert cost(main_text.minimum_cut(terminals, edges)) == pytest.approx(best)

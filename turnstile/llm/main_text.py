@@ -16,7 +16,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
+#: Comments, declarations and tags. A quote counts only after an equals sign, and what is
+#: never closed goes on to the end, as in browsers. No part is read twice.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 TOKEN = re.compile(r"[a-z]+")
 
@@ -36,6 +38,12 @@ BAD_NAMES = set(
     "ad ads advert advertisement banner sponsor sponsored promo promotion menu nav navigation navbar breadcrumb breadcrumbs sidebar side footer header masthead cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup login comment comments reply replies discussion disqus respond related recommended share sharing social widget copyright pagination pager toolbar search".split()
 )
 
+#: Elements whose class names describe the layout of the whole page.
+WHOLE = {"html", "body"}
+#: Elements that mark an article. An element around one that holds most of a page's text isn't
+#: boilerplate, whatever its tag and names say.
+MARKS = {"article", "main", "h1"}
+
 #: Cost of a change of label between neighbours in one element; it falls with their distance in the tree.
 SMOOTH = 1.5
 
@@ -46,20 +54,32 @@ class Block:
 
     __slots__ = ("parts", "evidence", "linked", "path")
 
-    def __init__(self, evidence: float, path: tuple[int, ...]):
-        self.parts, self.evidence, self.linked, self.path = [], evidence, 0, path
+    def __init__(self, path: tuple[int, ...]):
+        self.parts, self.evidence, self.linked, self.path = [], 0.0, 0, path
+
+
+def element_evidence(tag: str, attributes: str) -> float:
+    """What an element's tag and its class, id and role say about the text in it."""
+    if tag in WHOLE:
+        return 0.0
+    names = set(TOKEN.findall(" ".join(NAMES.findall(attributes)).lower())) if attributes else set()
+    good, bad = names & GOOD_NAMES, names & BAD_NAMES
+    if good and bad and tag in MARKS:  # such as an article that is open for comments
+        return TAGS.get(tag, 0.0)
+    return TAGS.get(tag, 0.0) + (BAD if bad else GOOD if good else 0.0)
 
 
 def blocks(page: str) -> list[tuple[str, Block]]:
     """The text blocks of a page in order, with white space as single spaces."""
-    found, stack, count, at, links = [], [], 0, 0, 0
-    current = Block(0.0, ())
+    found, stack, at, links = [], [], 0, 0
+    evidence, marked = [], []
+    current = Block(())
 
     def border() -> None:
         nonlocal current
         if current.parts:
             found.append(current)
-        current = Block(sum(e for _, e, _ in stack), tuple(n for *_, n in stack))
+        current = Block(tuple(n for _, n in stack))
 
     def text(upto: int) -> None:
         if upto > at:
@@ -82,7 +102,7 @@ def blocks(page: str) -> list[tuple[str, Block]]:
         elif tag in INLINE:
             continue
         elif closing:
-            if any(tag == t for t, *_ in stack):
+            if any(tag == t for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
             border()
@@ -90,15 +110,26 @@ def blocks(page: str) -> list[tuple[str, Block]]:
             if tag in ("p", "li") and stack and stack[-1][0] == tag:
                 stack.pop()
             if tag not in VOID:
-                names = set(TOKEN.findall(" ".join(NAMES.findall(attributes)).lower())) if attributes else set()
-                evidence = TAGS.get(tag, 0.0) + (BAD if names & BAD_NAMES else GOOD if names & GOOD_NAMES else 0.0)
-                count += 1
-                stack.append((tag, evidence, count))
+                stack.append((tag, len(evidence)))
+                evidence.append(element_evidence(tag, attributes))
+                marked.append(False)
+                if tag in MARKS and evidence[-1] >= 0:
+                    for _, n in stack:
+                        marked[n] = True
             border()
     text(len(page))
     border()
-    clean = ((" ".join(html.unescape("".join(b.parts)).split()), b) for b in found)
-    return [(t, b) for t, b in clean if t]
+    clean = [(" ".join(html.unescape("".join(b.parts)).split()), b) for b in found]
+    clean = [(t, b) for t, b in clean if t]
+    letters = [0] * len(evidence)
+    for t, b in clean:
+        for n in b.path:
+            letters[n] += len(t)
+    most = sum(len(t) for t, _ in clean) / 2
+    evidence = [0.0 if e < 0 and m and n > most else e for e, m, n in zip(evidence, marked, letters, strict=True)]
+    for _, b in clean:
+        b.evidence = sum(evidence[n] for n in b.path)
+    return clean
 
 
 def costs(text: str, block: Block) -> tuple[float, float]:
