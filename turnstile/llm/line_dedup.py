@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from turnstile.llm.components import linked_components
 from turnstile.llm.count_tree import count_points
 from turnstile.llm.membership import may_belong, member_filter
-from turnstile.llm.spans import LOWER, mix, ranges, span_hashes, text_slices, window_hashes, word_spans
+from turnstile.llm.spans import LOWER, SHORT_SLICE, mix, ranges, span_hashes, text_slices, window_hashes, word_spans
 
 #: Characters in a shingle.
 SHINGLE = 8
@@ -102,7 +102,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where each line stands, (doc, line), the id of its content, and its bands if it is
     the first with that content among some texts."""
     for batch in batches:
-        for first, data, offsets in text_slices(batch.column(1)):
+        for first, data, offsets in text_slices(batch.column(1), SHORT_SLICE):
             data = LOWER[data]
             starts, ends, text, number = line_spans(data, offsets)
             ids = span_hashes(data, starts, ends).view(np.int64)
@@ -128,7 +128,7 @@ def _texts(wanted: Broadcast):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column(1)):
+            for _, data, offsets in text_slices(batch.column(1), SHORT_SLICE):
                 data = LOWER[data]
                 starts, ends, _, _ = line_spans(data, offsets)
                 ids, one = np.unique(span_hashes(data, starts, ends).view(np.int64), return_index=True)
@@ -146,7 +146,7 @@ def _similar(percent: int):
 
     def sets(column: pa.Array) -> list[np.ndarray]:
         found = []
-        for _, data, offsets in text_slices(column.cast(pa.large_string())):
+        for _, data, offsets in text_slices(column.cast(pa.large_string()), SHORT_SLICE):
             hashes, counts = shingles(data, offsets[:-1], offsets[1:])
             found += map(np.unique, np.split(hashes, np.cumsum(counts)[:-1]))
         return found

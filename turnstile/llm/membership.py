@@ -24,12 +24,13 @@ def member_filter(ids: DataFrame) -> Broadcast:
     """The filter for a frame of one long column without nulls."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.zeros(BITS, bool)
+        marked = np.zeros(BITS // 8, np.uint8)
         for batch in batches:
-            marked[_places(batch.column(0).to_numpy())] = True
+            at = _places(batch.column(0).to_numpy())
+            np.bitwise_or.at(marked, at >> 3, (128 >> (at & 7)).astype(np.uint8))
         for k, block in enumerate(np.split(marked, BLOCKS)):
             if block.any():
-                yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "bits": [np.packbits(block).tobytes()]})
+                yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "bits": [block.tobytes()]})
 
     def join(table: pa.Table) -> pa.Table:
         bits = np.bitwise_or.reduce([np.frombuffer(x, np.uint8) for x in table.column("bits").to_pylist()])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from turnstile.llm.components import linked_components
 from turnstile.llm.count_tree import count_points
 from turnstile.llm.membership import may_belong, member_filter
-from turnstile.llm.spans import LOWER, VISIBLE, mix, ranges, span_hashes, text_slices, word_spans
+from turnstile.llm.spans import LOWER, SHORT_SLICE, VISIBLE, mix, ranges, span_hashes, text_slices, word_spans
 
 #: Sets below this size are routed by single shingles, larger ones by parts of the set.
 SMALL = 64
@@ -86,7 +86,7 @@ def _sets(words: int, percent: int, what: str, wanted: Broadcast | None = None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
+            for first, data, offsets in text_slices(batch.column(1), SHORT_SLICE):
                 hashes, before = shingle_sets(data, offsets, words)
                 items, sizes = set_ids(hashes, before), np.diff(before)
                 if what == "sizes":

@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 #: Bytes of text that are worked on at a time, so that the arrays beside them stay small.
 SLICE_BYTES = 1 << 20
 
+#: The same where each byte takes many arrays, as for shingles.
+SHORT_SLICE = 1 << 18
+
 #: Windows that are hashed at a time.
 STEP = 1 << 14
 
@@ -32,8 +35,8 @@ _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cuts a string column into runs of whole texts of about SLICE_BYTES: the first row,
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cuts a string column into runs of whole texts of about `size` bytes: the first row,
     the bytes of the run, and where each text begins in them. Null counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     if isinstance(column, pa.ChunkedArray):
@@ -42,7 +45,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        stop = int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1
+        stop = int(np.searchsorted(ends, ends[row] + size, "right")) - 1
         stop = min(max(stop, row + 1), len(column))
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
