@@ -1,14 +1,15 @@
-"""Log-probabilities of texts under a maximum-entropy language model.
+"""Log-probabilities of texts under a hashed maximum-entropy language model.
 
 The chance of a token is that of its class, given the tokens before it, times that of the
-token within its class. The class follows a softmax over features of the last tokens: each
-of the last four, and the last two as a pair. A feature's value is how much more often a
-class follows it than otherwise; its weight is trained by gradient steps that tasks take
-over their own places and that are then averaged.
-
-Single tokens and frequent pairs are few, and every task has their counts. The other pairs
-grow with the texts: each place in a text is dealt out by its pair, so that a task counts
-and uses all places of its pairs without a table of them being sent.
+token within its class. Both follow a softmax over the same kinds of features: each of the
+last four tokens, and the last two as a pair. Features are hashed to the rows of a table
+that has a weight for every class, or for every token with a slot of its own in a class.
+Tokens without one share a slot and are told apart by counts.
+
+Tasks train the table by gradient steps over their own texts. What they learned about a row
+is then averaged, by how often each of them met it. The table grows with the fourth root of
+the number of tokens, so that every task can hold it: 64 MB for a gigabyte of text, 1 GB for
+100 TB. The counts of tokens grow with the texts and stay spread over the tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from turnstile.llm.spans import LOWER, VISIBLE, mix, ranges, span_hashes, text_slices, word_spans
+from turnstile.llm.spans import LOWER, VISIBLE, mix, span_hashes, text_slices, word_spans
 from turnstile.sources.store import checkpoint_root
 
 #: Hash of the token that ends every text.
@@ -29,23 +30,30 @@ END = np.uint64(1)
 #: Tokens that make up more than this share of all are frequent; there are fewer than its inverse.
 FREQUENT = 1 / 20_000
 
-#: Classes of one frequent token each, and classes of the others by their last two bytes.
-OWN, ENDINGS = 64, 64
-CLASSES = OWN + ENDINGS
+#: Classes of tokens by their last two bytes, and slots in each; the last is for tokens without their own.
+CLASSES = SLOTS = 64
 
 #: How many tokens back each feature of a single token looks.
 BACK = (1, 2, 3, 4)
 
+#: Rows of the table for each unit of the fourth root of the number of tokens.
+ROWS = 1600
+
+#: Rows that are averaged in one group.
+RANGE = 64
+
 #: Tokens in a batch of the model, and size of the gradient steps.
-BATCH, RATE = 8192, 0.5
+BATCH, RATE = 1024, 0.4
 
-#: Strength of the prior on how often classes follow a feature.
-PRIOR = 20.0
+#: Columns that are drawn to be lowered in each step.
+DRAWS = 2
+
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the tokens of each text with its end, their classes by ending, and the
-    number of tokens before each text."""
+    """Hashes of the tokens of each text with its end, their last two bytes, and the number
+    of tokens before each text."""
     data = LOWER[data]
     starts, ends, before = word_spans(data, offsets, VISIBLE)
     stops = before[1:] + np.arange(len(before) - 1)
@@ -53,164 +61,120 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     inside = np.ones(len(hashes), bool)
     inside[stops] = False
     hashes[inside] = span_hashes(data, starts, ends)
-    last = data[ends - 1].astype(np.int64) * 256 + np.where(ends - starts > 1, data[ends - 2], 0)
-    endings[inside] = last * 40_503 % 65_521 % ENDINGS
-    return hashes, OWN + endings, before + np.arange(len(before))
+    endings[inside] = data[ends - 1].astype(np.int64) * 256 + np.where(ends - starts > 1, data[ends - 2], 0)
+    return hashes, endings, before + np.arange(len(before))
+
+
+def classes_of(endings: np.ndarray) -> np.ndarray:
+    """The class of tokens with these last two bytes."""
+    return endings * 40_503 % 65_521 % CLASSES
 
 
 class Vocabulary:
     """Counts of frequent tokens, and totals over all tokens by class."""
 
-    def __init__(self, frequent: np.ndarray, counts: np.ndarray, endings: np.ndarray, totals: np.ndarray, distinct: int):
-        """`totals` has the tokens of each class by ending, and those seen once."""
+    def __init__(self, frequent: np.ndarray, counts: np.ndarray, classes: np.ndarray, totals: np.ndarray, distinct: int):
+        """`totals` has the tokens of each class, and those seen once."""
         order = np.argsort(frequent)
         self.frequent, self.counts = frequent[order], counts[order]
-        self.classes = endings[order]
-        own = np.argsort(-self.counts, kind="stable")[:OWN]
         self.size, self.distinct = int(totals[0].sum()), distinct
-        #: Frequent tokens, endings of the others, and the place before a text.
-        self.names = 1 + ENDINGS + len(frequent)
-        totals = totals.astype(float)
-        np.subtract.at(totals[0], self.classes[own], self.counts[own])
-        self.classes[own] = np.arange(len(own))
-        totals[0, : len(own)] = self.counts[own]
+        # The most frequent tokens of each class have slots of their own.
+        classes, self.slots = classes[order], np.full(len(order), SLOTS - 1)
+        ranked = np.lexsort((self.frequent, -self.counts, classes))
+        place = np.arange(len(order)) - np.searchsorted(classes[ranked], classes[ranked])
+        own = ranked[place < SLOTS - 1]
+        self.slots[own] = place[place < SLOTS - 1]
+        shares = np.zeros((CLASSES, SLOTS))
+        shares[classes[own], self.slots[own]] = self.counts[own]
+        rest = totals[0] - shares.sum(axis=1)
+        shares[:, -1] = rest + 0.5
+        #: Where both softmaxes start: the shares of classes, and of slots in each.
+        self.start = np.log((totals[0] + 0.5) / (self.size + 0.5 * CLASSES)).astype(np.float32)
+        self.inner = np.log(np.maximum(shares / shares.sum(axis=1, keepdims=True), 1e-30)).astype(np.float32)
         # The chance of a token never seen in its class is that of one seen once.
-        self.tokens = np.maximum(totals[0], 1.0)
-        self.unseen = np.clip((totals[1] + 0.5) / (self.tokens + 1), 1e-9, 0.5)
-        self.share = (totals[0] + 0.5) / (totals[0].sum() + 0.5 * CLASSES)
+        self.rest = np.maximum(rest, 1.0)
+        self.unseen = np.where(rest > 0, np.clip((totals[1] + 0.5) / (self.rest + 1), 1e-9, 0.5), 1.0)
 
-    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count (0 if not frequent), class and name of each token."""
-        names = endings - OWN + 1
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count (0 if not frequent) and slot of each token."""
         if not len(self.frequent):
-            return np.zeros(len(hashes), np.int64), endings, names
+            return np.zeros(len(hashes), np.int64), np.full(len(hashes), SLOTS - 1)
         at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
         known = self.frequent[at] == hashes
-        return np.where(known, self.counts[at], 0), np.where(known, self.classes[at], endings), np.where(known, at + 1 + ENDINGS, names)
+        return np.where(known, self.counts[at], 0), np.where(known, self.slots[at], SLOTS - 1)
 
     def within(self, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """log10 chance of tokens within their classes."""
-        seen = np.log10(np.maximum(counts, 1) * (1 - self.unseen[classes]) / self.tokens[classes])
-        return np.where(counts > 0, seen, np.log10(self.unseen[classes]))
+        """log10 chance of tokens among those of their class without a slot of their own."""
+        unseen = self.unseen[classes]
+        return np.log10(np.where(counts > 0, np.maximum(counts, 1) * np.maximum(1 - unseen, 1e-9) / self.rest[classes], unseen))
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """log10 chance of tokens by smoothed counts alone."""
         return np.log10((counts + 0.5) / (self.size + 0.5 * (self.distinct + 1)))
 
 
-def earlier(names: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Names of the tokens before each token, a row for each distance; 0 before the text."""
-    place = np.arange(len(names)) - np.repeat(before[:-1], np.diff(before))
-    return np.stack([np.where(place >= n, np.roll(names, n), 0) for n in BACK]).astype(np.uint16)
-
-
-def pairs_of(back: np.ndarray) -> np.ndarray:
-    """The last two names as one number."""
-    return back[0].astype(np.uint32) | back[1].astype(np.uint32) << np.uint32(16)
-
+def features(hashes: np.ndarray, endings: np.ndarray, usual: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Hashes of what stands before each token of its text, a row for each kind of feature.
+    Alone, tokens that aren't `usual` count by their last two bytes."""
+    place = np.arange(len(hashes)) - np.repeat(before[:-1], np.diff(before))
+    names = np.where(usual, hashes, endings.astype(np.uint64) + np.uint64(2))
+    alone = [np.where(place >= n, np.roll(names, n), np.uint64(0)) for n in BACK]
+    one, two = (np.where(place >= n, np.roll(hashes, n), np.uint64(0)) for n in (1, 2))
+    kinds = np.arange(1, len(BACK) + 2, dtype=np.uint64)[:, None] * _SPREAD
+    return mix(np.stack([*alone, one * _SPREAD + two]) + kinds)
 
-def find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Position of each value in a sorted array, or -1."""
-    if not len(among):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
-    return np.where(among[at] == values, at, -1)
 
+class MaximumEntropy:
+    """Softmax over classes, then over the slots of a class, with weights for hashed features."""
 
-class PairCounts:
-    """How often each class follows each pair, for the pairs of one task."""
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray):
+        self.vocabulary, self.weights = vocabulary, weights
+        #: How often training met each row, and the squares of the steps of each cell.
+        self.met, self.squares = np.zeros(len(weights), np.float32), np.ones(weights.size, np.float32)
+        self.random = np.random.default_rng(0)
 
-    def __init__(self, pairs: np.ndarray, classes: np.ndarray):
-        keys, self.counts = np.unique(pairs.astype(np.int64) * CLASSES + classes, return_counts=True)
-        self.classes = keys % CLASSES
-        self.pairs, self.begin = np.unique(keys // CLASSES, return_index=True)
-        self.sizes = np.diff(np.append(self.begin, len(keys)))
-
-    def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every class that follows one of `pairs`: the pair's position, class and count."""
-        at = find(pairs, self.pairs)
-        known = np.flatnonzero(at >= 0)
-        sizes = self.sizes[at[known]]
-        entries = ranges(self.begin[at[known]], sizes)
-        return np.repeat(known, sizes), self.classes[entries], self.counts[entries]
-
-
-class ClassModel:
-    """Softmax over classes: the share of each class, moved by weighted features.
-
-    A value is log(1 + n / (PRIOR * share)) for a class that followed n times. The total of
-    a feature would move all classes alike and is left out."""
-
-    def __init__(self, table: np.ndarray, frequent: np.ndarray, share: np.ndarray, weights: np.ndarray):
-        """`table` has how often each class followed each name at each distance, then each
-        of the `frequent` pairs."""
-        self.start, self.prior, self.weights = np.log(share).astype(np.float32), PRIOR * share, weights
-        self.values = np.log1p(table / self.prior.astype(np.float32)).astype(np.float32)
-        self.frequent, self.singles = frequent, len(table) - len(frequent)
-
-    def chances(self, back: np.ndarray, classes: np.ndarray, rare: PairCounts, train: bool = False) -> np.ndarray:
-        """Natural logarithm of each class's chance. In training, a place doesn't count
-        for itself in `rare`, and a gradient step on the weights follows each batch."""
-        found, names = np.zeros(len(classes), np.float32), self.singles // len(BACK)
+    def chances(self, found: np.ndarray, classes: np.ndarray, slots: np.ndarray, train: bool = False) -> np.ndarray:
+        """Natural logarithm of the chance of each token's class and slot, given its
+        features. In training, a gradient step follows each batch."""
+        chances, last = np.zeros(len(classes)), np.uint64(len(self.weights) - 1)
         for at in range(0, len(classes), BATCH):
-            last, own = back[:, at : at + BATCH], classes[at : at + BATCH]
-            each, pairs = np.arange(len(own)), pairs_of(last)
-            values = [self.values[k * names + x.astype(np.int64)] for k, x in enumerate(last)]
-            usual = find(pairs, self.frequent)
-            paired = np.zeros((len(own), CLASSES), np.float32)
-            paired[usual >= 0] = self.values[self.singles + usual[usual >= 0]]
-            place, follows, counts = rare.look_up(pairs)
-            if train:
-                counts = counts - (follows == own[place])
-            paired[place, follows] = np.log1p(counts / self.prior[follows])
-            values.append(paired)
-            scores = self.start + sum(w * v for w, v in zip(self.weights, values, strict=True))
-            scores -= scores.max(axis=1, keepdims=True)
-            top = scores[each, own]
-            np.exp(scores, out=scores)
-            total = scores.sum(axis=1)
-            found[at : at + BATCH] = top - np.log(total)
-            if train:
-                scores /= total[:, None]
-                step = [v[each, own].mean() - np.einsum("ij,ij->", scores, v) / len(own) for v in values]
-                self.weights = self.weights + np.float32(RATE * len(own) / BATCH) * np.array(step, np.float32)
-        return found
-
-
-#: A place in a text: the names before it, its class, whether it is learned from, and its text.
-PLACE = (*[np.uint16] * len(BACK), np.uint8, np.uint8, np.int32)
-
-
-def deal(back: np.ndarray, classes: np.ndarray, learned: np.ndarray, texts: np.ndarray, frequent: np.ndarray, parts: int) -> Iterator[tuple[int, int, bytes]]:
-    """Part, number and packed columns of the places that go to each part. All places of a
-    pair go to one, but those of frequent pairs to any."""
-    pairs = pairs_of(back)
-    part = np.where(find(pairs, frequent) >= 0, np.arange(len(pairs)), mix(pairs.astype(np.uint64) + np.uint64(1)) % np.uint64(parts)).astype(np.int64) % parts
-    order = np.argsort(part << 32 | pairs.astype(np.int64), kind="stable")
-    columns = [x[order].astype(t) for x, t in zip((*back, classes, learned, texts), PLACE, strict=True)]
-    bounds = np.searchsorted(part[order], np.arange(parts + 1))
-    for p in np.flatnonzero(np.diff(bounds)).tolist():
-        a, b = bounds[p], bounds[p + 1]
-        yield p, int(b - a), pa.compress(b"".join(c[a:b].tobytes() for c in columns), "zstd", asbytes=True)
-
-
-def unpack(sizes: list[int], packed: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Names before, classes, whether learned, and texts of all places in some packs."""
-    columns = [[np.zeros(0, t)] for t in PLACE]
-    for size, data in zip(sizes, packed, strict=True):
-        data, at = pa.decompress(data, size * sum(np.dtype(t).itemsize for t in PLACE), "zstd", asbytes=True), 0
-        for column, kind in zip(columns, PLACE, strict=True):
-            column.append(np.frombuffer(data, kind, size, at))
-            at += size * np.dtype(kind).itemsize
-    columns = [np.concatenate(c) for c in columns]
-    return np.stack(columns[: len(BACK)]), columns[-3].astype(np.int64), columns[-2].astype(bool), columns[-1]
-
-
-def rare_pairs(back: np.ndarray, classes: np.ndarray, learned: np.ndarray, frequent: np.ndarray) -> PairCounts:
-    """Counts of the pairs that are not frequent, over the learned places."""
-    pairs = pairs_of(back)
-    own = learned & (find(pairs, frequent) < 0)
-    return PairCounts(pairs[own], classes[own])
+            own, inner, kinds = classes[at : at + BATCH], slots[at : at + BATCH], found[:, at : at + BATCH]
+            chances[at : at + BATCH] = self._softmax(self.vocabulary.start, (kinds & last).astype(np.int64), own, train)
+            kinds = mix(kinds + (own.astype(np.uint64) + np.uint64(1)) * _SPREAD)
+            chances[at : at + BATCH] += self._softmax(self.vocabulary.inner[own], (kinds & last).astype(np.int64), inner, train)
+        return chances
+
+    def _softmax(self, start: np.ndarray, rows: np.ndarray, own: np.ndarray, train: bool) -> np.ndarray:
+        scores = start + self.weights[rows[0]]
+        for row in rows[1:]:
+            scores += self.weights[row]
+        scores -= scores.max(axis=1, keepdims=True)
+        each = np.arange(len(own))
+        top = scores[each, own]
+        np.exp(scores, out=scores)
+        total = scores.sum(axis=1)
+        if train:
+            self._learn(rows, scores, own, 1 - np.exp(top) / total)
+        return top - np.log(total)
+
+    def _learn(self, rows: np.ndarray, chances: np.ndarray, own: np.ndarray, lacking: np.ndarray) -> None:
+        """A gradient step. The column that came is raised by what it lacks to certainty. The
+        others are lowered by as much in all, at columns drawn by their chances: on average
+        that is the full gradient, but few cells change. Those that moved much move less."""
+        each, size = np.arange(len(own)), chances.shape[1]
+        chances[each, own] = 0
+        sums = np.cumsum(chances, axis=1, out=chances)
+        first = self.random.random(len(own), np.float32)
+        cells, steps = [rows * size + own], [lacking]
+        for k in range(DRAWS):
+            drawn = (sums > ((first + k) / DRAWS * sums[:, -1])[:, None]).argmax(axis=1)
+            cells.append(rows * size + drawn)
+            steps.append(-lacking / DRAWS)
+        cells = np.concatenate(cells, axis=1).ravel()
+        steps = np.tile(np.concatenate(steps), len(rows)).astype(np.float32)
+        np.add.at(self.squares, cells, steps * steps)
+        np.add.at(self.weights.ravel(), cells, np.float32(RATE) * steps / np.sqrt(self.squares[cells]))
+        np.add.at(self.met, rows.ravel(), np.float32(1))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -230,103 +194,72 @@ def _vocabulary(texts: DataFrame, parts: int) -> Vocabulary:
                 continue
             hashes, endings = (np.concatenate(x) for x in zip(*found, strict=True))
             hashes, one, counts = np.unique(hashes, return_index=True, return_counts=True)
+            classes = classes_of(endings[one])
             part = (hashes % np.uint64(parts)).astype(np.int64)
             for p in np.unique(part).tolist():
                 k = part == p
-                yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "hashes": [hashes[k].tobytes()], "endings": [endings[one[k]].astype(np.uint8).tobytes()], "counts": [counts[k].astype(np.uint32).tobytes()]})
+                yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "hashes": [hashes[k].tobytes()], "classes": [classes[k].astype(np.uint8).tobytes()], "counts": [counts[k].astype(np.uint32).tobytes()]})
 
     def total(table: pa.Table) -> pa.Table:
-        hashes, endings, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("hashes", np.uint64), ("endings", np.uint8), ("counts", np.uint32)))
+        hashes, classes, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("hashes", np.uint64), ("classes", np.uint8), ("counts", np.uint32)))
         hashes, one, which = np.unique(hashes, return_index=True, return_inverse=True)
-        counts, endings = np.bincount(which, counts).astype(np.int64), endings[one].astype(np.int64)
-        totals = np.stack([np.bincount(endings, counts, CLASSES), np.bincount(endings, counts == 1, CLASSES)]).astype(np.int64)
+        counts, classes = np.bincount(which, counts).astype(np.int64), classes[one].astype(np.int64)
+        totals = np.stack([np.bincount(classes, counts, CLASSES), np.bincount(classes, counts == 1, CLASSES)]).astype(np.int64)
         top = np.argsort(-counts, kind="stable")[: int(1 / FREQUENT)]
-        return pa.table({"distinct": [len(hashes)], "totals": [totals.tobytes()], "words": [np.stack([hashes[top].view(np.int64), counts[top], endings[top]]).tobytes()]})
+        return pa.table({"distinct": [len(hashes)], "totals": [totals.tobytes()], "words": [np.stack([hashes[top].view(np.int64), counts[top], classes[top]]).tobytes()]})
 
-    found = texts.mapInArrow(count, "part int, hashes binary, endings binary, counts binary").groupBy("part")
-    words, totals, distinct = [np.zeros((3, 0), np.int64)], np.zeros((2, CLASSES), np.int64), 0
-    for row in found.applyInArrow(total, "distinct long, totals binary, words binary").toLocalIterator():
-        words.append(np.frombuffer(row["words"], np.int64).reshape(3, -1))
+    found = texts.mapInArrow(count, "part int, hashes binary, classes binary, counts binary").groupBy("part")
+    found = found.applyInArrow(total, "distinct long, totals binary, words binary").checkpoint()
+    totals, distinct = np.zeros((2, CLASSES), np.int64), 0
+    for row in found.select("distinct", "totals").toLocalIterator():
         totals = totals + np.frombuffer(row["totals"], np.int64).reshape(2, CLASSES)
         distinct += row["distinct"]
-    words = np.concatenate(words, axis=1)
-    words = words[:, words[1] > FREQUENT * totals[0].sum()]
-    return Vocabulary(words[0].view(np.uint64), words[1], words[2], totals, distinct)
-
+    least = FREQUENT * totals[0].sum()
 
-def _frequent_pairs(texts: DataFrame, vocabulary) -> np.ndarray:
-    """Pairs that may make up more than FREQUENT of all. A batch tells those above half of
-    that share in it; what it leaves out can't hide a pair that is above it overall."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary.value
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.uint32)]
-            for _, _, data, offsets in _texts([batch]):
-                hashes, endings, before = tokens(data, offsets)
-                found.append(pairs_of(earlier(words.look_up(hashes, endings)[2], before)))
-            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-            many = counts > FREQUENT / 2 * counts.sum()
-            yield pa.RecordBatch.from_pydict({"pair": pairs[many].astype(np.int64), "n": counts[many].astype(np.int64)})
-
-    found = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    rows = found.filter(F.col("n") > FREQUENT / 2 * vocabulary.value.size).select("pair").collect()
-    return np.sort(np.array([r["pair"] for r in rows], np.uint32))
-
-
-def _table(texts: DataFrame, vocabulary, frequent: np.ndarray, parts: int) -> np.ndarray:
-    """How often each class follows each name at each distance, and each frequent pair."""
-    names = vocabulary.value.names
-    rows = len(BACK) * names + len(frequent)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, table = vocabulary.value, np.zeros(rows * CLASSES, np.int64)
-        for _, _, data, offsets in _texts(batches):
-            hashes, endings, before = tokens(data, offsets)
-            _, classes, own = words.look_up(hashes, endings)
-            back = earlier(own, before)
-            for k, x in enumerate(back):
-                np.add.at(table, (k * names + x.astype(np.int64)) * CLASSES + classes, 1)
-            at = find(pairs_of(back), frequent)
-            np.add.at(table, (len(BACK) * names + at[at >= 0]) * CLASSES + classes[at >= 0], 1)
-        cells = np.flatnonzero(table)
-        for p, k in enumerate(np.split(cells, np.searchsorted(cells, np.arange(1, parts) * len(table) // parts))):
-            if len(k):
-                yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "cells": [k.astype(np.int32).tobytes()], "counts": [table[k].tobytes()]})
+            words = [np.frombuffer(w, np.int64).reshape(3, -1) for w in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_pydict({"words": pa.array([w[:, w[1] > least].tobytes() for w in words], pa.binary())})
 
-    def total(table: pa.Table) -> pa.Table:
-        cells, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("cells", np.int32), ("counts", np.int64)))
-        cells, which = np.unique(cells, return_inverse=True)
-        return pa.table({"cells": [cells.tobytes()], "counts": [np.bincount(which, counts).astype(np.float32).tobytes()]})
+    words = [np.frombuffer(row["words"], np.int64).reshape(3, -1) for row in found.select("words").mapInArrow(frequent, "words binary").collect()]
+    words = np.concatenate([np.zeros((3, 0), np.int64), *words], axis=1)
+    return Vocabulary(words[0].view(np.uint64), words[1], words[2], totals, distinct)
 
-    table = np.zeros(rows * CLASSES, np.float32)
-    for row in texts.mapInArrow(count, "part int, cells binary, counts binary").groupBy("part").applyInArrow(total, "cells binary, counts binary").collect():
-        table[np.frombuffer(row["cells"], np.int32)] = np.frombuffer(row["counts"], np.float32)
-    return table.reshape(rows, CLASSES)
 
+def _train(texts: DataFrame, vocabulary) -> np.ndarray:
+    """The table of weights, from all of `texts`.
 
-def _train(texts: DataFrame, vocabulary, sent, parts: int) -> np.ndarray:
-    """Weights of the features, from all places of `texts`."""
+    A task learns from at least a third as many tokens as the table has cells, so that what
+    tasks send stays in proportion to the texts."""
+    size = vocabulary.value.size
+    rows = 1 << max(10, int(ROWS * size**0.25).bit_length())
+    tasks = max(1, 3 * size // (rows * SLOTS))
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, frequent = vocabulary.value, sent.value[1]
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = MaximumEntropy(vocabulary.value, np.zeros((rows, SLOTS), np.float32))
         for _, _, data, offsets in _texts(batches):
             hashes, endings, before = tokens(data, offsets)
-            _, classes, names = words.look_up(hashes, endings)
-            part, sizes, packed = zip(*deal(earlier(names, before), classes, np.ones(len(names)), np.zeros(len(names)), frequent, parts), strict=True)
-            yield pa.RecordBatch.from_pydict({"part": pa.array(part, pa.int32()), "size": pa.array(sizes, pa.int32()), "places": pa.array(packed, pa.binary())})
-
-    def descend(table: pa.Table) -> pa.Table:
-        back, classes, learned, _ = unpack(table.column("size").to_pylist(), table.column("places").to_pylist())
-        model = ClassModel(*sent.value, vocabulary.value.share, np.full(len(BACK) + 1, 0.5, np.float32))
-        order = np.random.default_rng(0).permutation(len(classes))
-        model.chances(back[:, order], classes[order], rare_pairs(back, classes, learned, model.frequent), train=True)
-        return pa.table({"size": [len(classes)], **{f"w{k}": [float(w)] for k, w in enumerate(model.weights)}})
-
-    names = [f"w{k}" for k in range(len(BACK) + 1)]
-    steps = texts.mapInArrow(places, "part int, size int, places binary").groupBy("part").applyInArrow(descend, "size long, " + ", ".join(f"{n} double" for n in names))
-    mean = steps.agg(*(F.sum(F.col(n) * F.col("size")) / F.sum("size") for n in names)).first()
-    return np.array([0.5 if w is None else w for w in mean], np.float32)
+            counts, slots = model.vocabulary.look_up(hashes)
+            model.chances(features(hashes, endings, counts > 0, before), classes_of(endings), slots, train=True)
+        for first in range(0, rows, RANGE):
+            met = model.met[first : first + RANGE]
+            if met.any():
+                weights = model.weights[first : first + RANGE].astype(np.float16)
+                yield pa.RecordBatch.from_pydict({"first": pa.array([first], pa.int32()), "met": [met.tobytes()], "weights": [weights.tobytes()]})
+
+    def average(table: pa.Table) -> pa.Table:
+        total, met = np.zeros((RANGE, SLOTS), np.float32), np.zeros((RANGE, 1), np.float32)
+        for times, weights in zip(table.column("met"), table.column("weights"), strict=True):
+            times = np.frombuffer(times.as_py(), np.float32)[:, None]
+            total += times * np.frombuffer(weights.as_py(), np.float16).reshape(RANGE, SLOTS)
+            met += times
+        return pa.table({"first": table.column("first")[:1], "weights": [(total / np.maximum(met, 1)).astype(np.float16).tobytes()]})
+
+    learned = texts.coalesce(tasks).mapInArrow(descend, "first int, met binary, weights binary")
+    weights = np.zeros((rows, SLOTS), np.float32)
+    for row in learned.groupBy("first").applyInArrow(average, "first int, weights binary").collect():
+        weights[row["first"] : row["first"] + RANGE] = np.frombuffer(row["weights"], np.float16).reshape(RANGE, SLOTS)
+    return weights
 
 
 RESULT = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -348,37 +281,34 @@ def score_texts(docs: DataFrame, learn: Column) -> tuple[DataFrame, int]:
     text = F.col("text").cast("string").alias("text")
     known = docs.filter(learn).select(text)
     vocabulary = context.broadcast(_vocabulary(known, parts))
-    frequent = _frequent_pairs(known, vocabulary)
-    sent = context.broadcast((_table(known, vocabulary, frequent, parts), frequent))
-    weights = _train(known, vocabulary, sent, parts)
-    fields = [("part", pa.int32()), ("group", pa.int64()), *((c, pa.binary()) for c in ("hashes", "texts", "classes", "counts", "sums")), ("size", pa.int32()), ("places", pa.binary())]
+    weights = context.broadcast(_train(known, vocabulary))
+    fields = [("part", pa.int32()), ("group", pa.int64()), *((c, pa.binary()) for c in ("hashes", "texts", "classes", "counts", "sums"))]
 
     def record(part: int, group: int, **columns: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"part": [part], "group": [group], **{c: [columns[c].tobytes() if c in columns else None] for c, _ in fields[2:7]}, "size": [None], "places": [None]}, schema=pa.schema(fields))
+        return pa.RecordBatch.from_pydict({"part": [part], "group": [group], **{c: [columns[c].tobytes() if c in columns else None] for c, _ in fields[2:]}}, schema=pa.schema(fields))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over frequent tokens for each text; all places, for the chances of their
-        classes; and the other tokens to look up, each once a text, together with how often
-        rare ones stand in learned texts."""
+        """Sums over each text, and its rare tokens to look up, each once a text, together
+        with how often they stand in learned texts."""
         words, group = vocabulary.value, TaskContext.get().partitionId() << 32
+        model = MaximumEntropy(words, weights.value)
         for batch, first, data, offsets in _texts(batches):
             hashes, endings, before = tokens(data, offsets)
-            counts, classes, names = words.look_up(hashes, endings)
-            sizes, usual = np.diff(before), counts > 0
+            counts, slots = words.look_up(hashes)
+            sizes, usual, classes = np.diff(before), counts > 0, classes_of(endings)
+            chances = model.chances(features(hashes, endings, usual, before), classes, slots) / np.log(10)
+            chances += np.where(usual & (slots == SLOTS - 1), words.within(counts, classes), 0)
             text = np.repeat(np.arange(len(sizes)), sizes)
 
             def total(x: np.ndarray, text=text, size=len(sizes)) -> np.ndarray:
                 return np.bincount(text, x, size)
 
             ids = batch.column(0).slice(first, len(sizes))
-            sums = np.stack([total(usual), total(np.where(usual, words.base(counts), 0)), total(np.where(usual, words.within(counts, classes), 0)), sizes])
+            sums = np.stack([total(usual), total(np.where(usual, words.base(counts), 0)), total(chances), sizes])
             head = np.concatenate([ids.fill_null(0).to_numpy(zero_copy_only=False), ids.is_valid().to_numpy(zero_copy_only=False).astype(np.int64)])
             yield record(int(mix(np.array([group], np.uint64))[0] % np.uint64(parts)), group, sums=sums, hashes=head)
             rare = np.flatnonzero(~usual)
             learned = batch.column(1).slice(first, len(sizes)).to_numpy(zero_copy_only=False).astype(bool)
-            part, number, packed = zip(*deal(earlier(names, before), classes, learned[text], text, sent.value[1], parts), strict=True)
-            empty = [None] * len(part)
-            yield pa.RecordBatch.from_pydict({"part": part, "group": [group] * len(part), **{c: empty for c, _ in fields[2:7]}, "size": number, "places": packed}, schema=pa.schema(fields))
             order = rare[np.lexsort((text[rare], hashes[rare]))]
             new = np.ones(len(order), bool)
             new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (text[order[1:]] != text[order[:-1]])
@@ -396,12 +326,11 @@ def score_texts(docs: DataFrame, learn: Column) -> tuple[DataFrame, int]:
             group += 1
 
     def look_up(table: pa.Table) -> pa.Table:
-        """The rare tokens' counts and the chances of classes: their part of each text's sums."""
+        """The rare tokens' counts, and their part of each text's sums."""
         words = vocabulary.value
         columns = {c: table.column(c).to_pylist() for c in table.column_names}
         heads = [k for k, s in enumerate(columns["sums"]) if s is not None]
         rest = [k for k, s in enumerate(columns["hashes"]) if s is not None and columns["sums"][k] is None]
-        dealt = [k for k, s in enumerate(columns["places"]) if s is not None]
         groups, sums, heads_ = [columns["group"][k] for k in heads], [columns["sums"][k] for k in heads], [columns["hashes"][k] for k in heads]
         if rest:
             hashes = np.frombuffer(b"".join(columns["hashes"][k] for k in rest), np.uint64)
@@ -418,16 +347,6 @@ def score_texts(docs: DataFrame, learn: Column) -> tuple[DataFrame, int]:
                 groups.append(columns["group"][k])
                 sums.append(np.concatenate([found.astype(float), part.ravel()]).tobytes())
                 heads_.append(None)
-        if dealt:
-            sizes = [columns["size"][k] for k in dealt]
-            back, classes, learned, texts = unpack(sizes, [columns["places"][k] for k in dealt])
-            model = ClassModel(*sent.value, words.share, weights)
-            chances = model.chances(back, classes, rare_pairs(back, classes, learned, model.frequent)) / np.log(10)
-            for k, text, x in zip(dealt, np.split(texts, np.cumsum(sizes)[:-1]), np.split(chances, np.cumsum(sizes)[:-1]), strict=True):
-                found, which = np.unique(text, return_inverse=True)
-                groups.append(columns["group"][k])
-                sums.append(found.astype(np.int32).tobytes() + np.bincount(which, x).astype(np.float32).tobytes())
-                heads_.append(b"")
         return pa.table({"group": pa.array(groups, pa.int64()), "head": pa.array(heads_, pa.binary()), "sums": pa.array(sums, pa.binary())})
 
     def join(table: pa.Table) -> pa.Table:
@@ -437,15 +356,12 @@ def score_texts(docs: DataFrame, learn: Column) -> tuple[DataFrame, int]:
         ids, valid = np.frombuffer(heads[own], np.int64).reshape(2, -1)
         total = np.frombuffer(sums[own]).reshape(4, -1).copy()
         for k, part in enumerate(sums):
-            if heads[k] == b"":  # chances of classes alone
-                half = len(part) // 2
-                total[2, np.frombuffer(part[:half], np.int32)] += np.frombuffer(part[half:], np.float32)
-            elif k != own:
+            if k != own:
                 part = np.frombuffer(part).reshape(4, -1)
                 total[:3, part[0].astype(np.int64)] += part[1:]
         return pa.table({"doc_id": pa.array(ids, mask=valid == 0), "n_tokens": total[3].astype(np.int64), "n_known": total[0].astype(np.int64), "base_score": total[1], "score": total[2]})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)), text)
-    found = rows.mapInArrow(score, "part int, group long, hashes binary, texts binary, classes binary, counts binary, sums binary, size int, places binary")
+    found = rows.mapInArrow(score, "part int, group long, hashes binary, texts binary, classes binary, counts binary, sums binary")
     found = found.groupBy("part").applyInArrow(look_up, "group long, head binary, sums binary")
     return found.groupBy("group").applyInArrow(join, RESULT), vocabulary.value.size
