@@ -2,13 +2,13 @@
 
 The chance of a token is that of its class, given the tokens before it, times that of the
 token within its class. Both follow a softmax over the same kinds of features: each of the
-last four tokens, and the last two as a pair. Features are hashed to the rows of a table
+last two tokens, and both as a pair. Features are hashed to the rows of a table
 that has a weight for every class, or for every token with a slot of its own in a class.
 Tokens without one share a slot and are told apart by counts.
 
 Tasks train the table by gradient steps over their own texts. What they learned about a row
 is then averaged, by how often each of them met it. The table grows with the fourth root of
-the number of tokens, so that every task can hold it: 64 MB for a gigabyte of text, 1 GB for
+the number of tokens, so that every task can hold it: 32 MB for a gigabyte of text, half a GB for
 100 TB. The counts of tokens grow with the texts and stay spread over the tasks.
 """
 
@@ -31,10 +31,10 @@ END = np.uint64(1)
 FREQUENT = 1 / 20_000
 
 #: Classes of tokens by their last two bytes, and slots in each; the last is for tokens without their own.
-CLASSES = SLOTS = 64
+CLASSES = SLOTS = 32
 
 #: How many tokens back each feature of a single token looks.
-BACK = (1, 2, 3, 4)
+BACK = (1, 2)
 
 #: Rows of the table for each unit of the fourth root of the number of tokens.
 ROWS = 1600
@@ -43,10 +43,7 @@ ROWS = 1600
 RANGE = 64
 
 #: Tokens in a batch of the model, and size of the gradient steps.
-BATCH, RATE = 1024, 0.4
-
-#: Columns that are drawn to be lowered in each step.
-DRAWS = 2
+BATCH, RATE = 4096, 0.4
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -145,9 +142,10 @@ class MaximumEntropy:
         return chances
 
     def _softmax(self, start: np.ndarray, rows: np.ndarray, own: np.ndarray, train: bool) -> np.ndarray:
-        scores = start + self.weights[rows[0]]
+        scores = self.weights.take(rows[0], axis=0)
         for row in rows[1:]:
-            scores += self.weights[row]
+            scores += self.weights.take(row, axis=0)
+        scores += start
         scores -= scores.max(axis=1, keepdims=True)
         each = np.arange(len(own))
         top = scores[each, own]
@@ -158,22 +156,17 @@ class MaximumEntropy:
         return top - np.log(total)
 
     def _learn(self, rows: np.ndarray, chances: np.ndarray, own: np.ndarray, lacking: np.ndarray) -> None:
-        """A gradient step. The column that came is raised by what it lacks to certainty. The
-        others are lowered by as much in all, at columns drawn by their chances: on average
-        that is the full gradient, but few cells change. Those that moved much move less."""
-        each, size = np.arange(len(own)), chances.shape[1]
-        chances[each, own] = 0
+        """A gradient step. The column that came is raised by what it lacks to certainty, and
+        one of the others, drawn by their chances, is lowered by as much: on average that is
+        the full gradient, but two cells change instead of all. Those that moved much move less."""
+        size = chances.shape[1]
+        chances[np.arange(len(own)), own] = 0
         sums = np.cumsum(chances, axis=1, out=chances)
-        first = self.random.random(len(own), np.float32)
-        cells, steps = [rows * size + own], [lacking]
-        for k in range(DRAWS):
-            drawn = (sums > ((first + k) / DRAWS * sums[:, -1])[:, None]).argmax(axis=1)
-            cells.append(rows * size + drawn)
-            steps.append(-lacking / DRAWS)
-        cells = np.concatenate(cells, axis=1).ravel()
-        steps = np.tile(np.concatenate(steps), len(rows)).astype(np.float32)
+        drawn = (sums > (self.random.random(len(own), np.float32) * sums[:, -1])[:, None]).argmax(axis=1)
+        cells = np.concatenate([rows * size + own, rows * size + drawn], axis=1).ravel()
+        steps = np.tile(np.concatenate([lacking, -lacking]), len(rows)).astype(np.float32)
         np.add.at(self.squares, cells, steps * steps)
-        np.add.at(self.weights.ravel(), cells, np.float32(RATE) * steps / np.sqrt(self.squares[cells]))
+        np.add.at(self.weights.ravel(), cells, np.float32(RATE) * steps / np.sqrt(self.squares.take(cells)))
         np.add.at(self.met, rows.ravel(), np.float32(1))
 
 
