@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from turnstile.llm import archives, benchmarks, components, count_tree, language_model, line_dedup, main_text, nearest, packing, repeats, shingle_join, toxicity
+from turnstile.llm import archives, benchmarks, components, count_tree, jobs, language_model, line_dedup, main_text, nearest, packing, repeats, shingle_join, toxicity
 
 RANDOM = random.Random(4)
 WORDS = ["".join(RANDOM.choices("abcdefghijklmnop", k=RANDOM.randint(2, 9))) for _ in range(400)]
@@ -156,6 +156,13 @@ def test_no_document_is_dropped_without_labels(spark, docs, tmp_path):
     assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
 
 
+def test_documents_have_a_score_without_labels(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = jobs.document_toxicity(spark, str(tmp_path)).collect()
+    assert len(found) == docs.count() and {(r.score, r.predicted) for r in found} == {(0.0, 0)}
+
+
 def test_language_model_counts_and_beats_them(spark):
     """Texts of two made-up languages: what came before tells which words follow."""
     rows = [(k, " ".join(RANDOM.choices(WORDS[:50] if k % 2 else WORDS[50:100], k=60))) for k in range(200)] + [(200, None)]

@@ -45,9 +45,11 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """A toxicity score for every document, learned from three quarters of the labels."""
+    """A toxicity score for every document, learned from three quarters of the labels. With
+    no label to learn from, every score is 0."""
     scored = toxicity.score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels"))
-    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+    score = F.coalesce("toxicity", F.lit(0.0))
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
