@@ -126,6 +126,23 @@ def test_nearest_vectors_equal_a_full_sort(spark):
     assert {tuple(r) for r in found} == expected
 
 
+@pytest.mark.parametrize("size", [1, 1000])
+def test_nearest_vectors_carry_bounds_over_blocks(spark, monkeypatch, size):
+    """Ties across blocks keep the smaller id, and later blocks give out only what can still count."""
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 64)
+    rows = np.random.default_rng(5).integers(-3, 4, (1500, 40)) * size
+    queries = np.arange(0, 1500, 50)
+    scores = rows[queries] @ rows.T
+    expected = {(q, k + 1, i, int(s[i])) for q, s in zip(queries.tolist(), scores, strict=True) for k, i in enumerate([i for i in np.lexsort((np.arange(1500), -s)).tolist() if i != q][:5])}
+    frame = spark.createDataFrame([(i, [x / 256 for x in v]) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>").coalesce(1)
+    assert {tuple(r) for r in nearest.top_inner_products(frame, frame.filter("vec_id % 50 = 0")).collect()} == expected
+
+    columns, ids = rows.T.astype(float), np.arange(1500)
+    rest, floor = nearest._lengths(columns), np.sort(columns[:, :9].T @ columns[:, :700], axis=1)[:, -5]
+    _, _, _, found = nearest.best(columns[:, :9], ids[:9], rest[:, :9], columns[:, 700:], ids[700:], rest[:, 700:], floor, 5)
+    assert len(found) < 45
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     sets = {i: {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if (w := words(t)) else set() for i, t in texts}
     group = {i: i for i in sets}
