@@ -143,6 +143,15 @@ def test_nearest_vectors_carry_bounds_over_blocks(spark, monkeypatch, size):
     assert len(found) < 45
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 500])
+def test_shared_keys_are_found_across_batches(size):
+    rows = sorted(RANDOM.choices([(k * k, i) for k in range(60) for i in range(3)], k=150) + [(-5, 1)] * 9 + [(9000, 1)] * 4 + [(9000, 2)])
+    batches = [components.pa.RecordBatch.from_pylist([{"key": k, "item": i} for k, i in rows[at : at + size]]) for at in range(0, len(rows), size)]
+    found = [tuple(r.values()) for b in components._shared(iter(batches)) for r in b.to_pylist()]
+    assert found == [(k, i) for k, i in sorted(set(rows)) if len({j for key, j in rows if key == k}) > 1]
+    assert not [b for b in components._shared(iter([])) if b.num_rows]
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     sets = {i: {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if (w := words(t)) else set() for i, t in texts}
     group = {i: i for i in sets}

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from turnstile.llm.count_tree import CountTree, coordinates, may_be_similar
-from turnstile.llm.membership import keep_members, member_filter
 from turnstile.sources.store import checkpoint_root
 
 #: Rounds in which one member of each group is compared with the others.
@@ -43,6 +42,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows (key, item) in order: each item once for each key that it shares with others."""
+    # The last pair waits for what follows; `joined` tells that its key had an item before.
+    key = item = np.zeros(0, np.int64)
+    joined = False
+    for batch in _ended(batches):
+        if batch is not None:
+            key, item = (np.concatenate([x, batch.column(c).to_numpy()]) for c, x in (("key", key), ("item", item)))
+            new = np.ones(len(key), bool)
+            new[1:] = (key[1:] != key[:-1]) | (item[1:] != item[:-1])
+            key, item = key[new], item[new]
+        same = np.concatenate([[joined], key[1:] == key[:-1], [False]])
+        keep = (same[:-1] | same[1:])[: len(key)]
+        if batch is not None:
+            keep[-1], joined = False, bool(same[-2])
+        yield pa.RecordBatch.from_pydict({"key": key[keep], "item": item[keep]})
+        key, item = key[-1:], item[-1:]
+
+
 def _near_leader(percent: int):
     """A task that keeps rows (a, b, point, other) whose points allow the similarity."""
 
@@ -112,10 +130,8 @@ def linked_components(keys: DataFrame, points: Callable[[DataFrame], DataFrame],
     pairing them. A tree over the points of each group then finds the pairs that are left,
     between different components, so no link is lost."""
     checkpoint_root(keys.sparkSession)
-    # Only keys of two items or more can link.
-    shared = keys.groupBy("key").agg(F.min("item").alias("least"), F.max("item").alias("most")).filter("least != most")
-    shared = shared.select("key").checkpoint()
-    members = keep_members(keys, "key", member_filter(shared)).join(shared, "key", "left_semi").distinct().checkpoint()
+    # Most keys have one item, so they are dealt out as they come, once.
+    members = keys.select("key", "item").repartition("key").sortWithinPartitions("key", "item").mapInArrow(_shared, "key long, item long").checkpoint()
     company = members.groupBy("key").agg(F.count("*").alias("n"))
     weight = members.join(company, "key").groupBy("item").agg(F.sum("n").alias("weight")).checkpoint()
     places = weight.join(points(weight.select("item")), "item").checkpoint()

@@ -46,14 +46,3 @@ def may_belong(bits: Broadcast, ids: np.ndarray) -> np.ndarray:
     """False only for ids that aren't in the filter."""
     at = _places(ids)
     return (bits.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-
-
-def keep_members(rows: DataFrame, column: str, bits: Broadcast) -> DataFrame:
-    """Rows whose id in `column` may belong to the filter."""
-    at = rows.columns.index(column)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_belong(bits, batch.column(at).to_numpy())))
-
-    return rows.mapInArrow(run, rows.schema)
