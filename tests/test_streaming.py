@@ -137,3 +137,11 @@ def test_visitor_sketches_merge_across_batches(spark, tmp_path):
     out = _split_runs(spark, tmp_path, jobs.stream_approx_daily_visitors, [rows[:250], rows[250:600], rows[600:] + rows[:9]])
     [row] = out.collect()
     assert abs(row.visitors_estimate - 300) <= 15
+
+
+def test_a_batch_writes_few_files_for_a_day(spark, tmp_path):
+    """Made-up events of one day, whose ids are spread over all tasks."""
+    at = dt.datetime(2024, 10, 1, 8)
+    rows = [(f"e{k}", "u1", "va", at, at, "enter", "user", "scan", k) for k in range(200)]
+    out = _split_runs(spark, tmp_path, jobs.stream_register_ingest, [rows[:100], rows[100:]])
+    assert out.count() == 200 and len(out.inputFiles()) == 2
