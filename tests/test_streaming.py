@@ -13,7 +13,7 @@ from turnstile.operators.staging import first_wins
 from turnstile.plans.fact import build_fact
 from turnstile.sources.schemas import REGISTER_SCHEMA
 from turnstile.streaming import batch_log, jobs
-from turnstile.streaming.register import event_winners, register_stream
+from turnstile.streaming.register import arrivals, event_winners, register_stream
 
 
 def _land(spark, rows, folder, chunk):
@@ -117,6 +117,21 @@ def test_winners_are_kept_without_python(spark, tmp_path):
         assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
 
 
+def test_rows_are_checked_without_python(spark, tmp_path):
+    _land(spark, register_rows(), f"{tmp_path}/in", 0)
+    plan = arrivals(register_stream(spark, f"{tmp_path}/in/*"))._jdf.queryExecution().toString()
+    assert "Deduplicate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_rows_of_known_ids_are_quarantined(spark, tmp_path):
+    """Made-up events: a comes three times, once in the same batch; rows without an id never count as known."""
+    at = dt.datetime(2024, 10, 1, 8)
+    rows = [(i, "u1", "va", at, at, "enter", "user", "scan", k) for k, i in enumerate(["a", "b", "a", None, "a", "c", None])]
+    clean, bad = _split_runs(spark, tmp_path, jobs.stream_quarantine, [rows[:4][::-1], rows[4:]])
+    assert sorted(r.file_row for r in clean.collect()) == [0, 1, 5]
+    assert sorted((r.file_row, r.reason) for r in bad.collect()) == [(2, "duplicate_id"), (3, "null_id"), (4, "duplicate_id"), (6, "null_id")]
+
+
 def test_closed_hours_count_re_sent_rows_once(spark, tmp_path):
     """Made-up events of one venue: e2 is sent again in the same and in the next batch, two
     events have no id, and one event is far too late."""

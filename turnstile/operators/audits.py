@@ -122,20 +122,25 @@ def duplicate_event_ids(register: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason(register: DataFrame) -> DataFrame:
-    """The register with a `reason` column: the first rule that rejects the row,
-    or NULL for a clean row."""
-    solo = F.when(F.col("_id").isNull(), F.col("file_row"))
-    w = Window.partitionBy(F.col("_id"), solo).orderBy(F.col("file_row"))
+def rejection(repeated: Column) -> Column:
+    """The first rule that rejects a row of the register, or NULL for a clean row.
+    `repeated` tells whether an earlier row has the same event id."""
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REGISTER_CONTENT_COLUMNS])
-    reason = (
+    return (
         F.when(F.col("_id").isNull(), "null_id")
-        .when(F.col("_rank") > 1, "duplicate_id")
+        .when(repeated, "duplicate_id")
         .when(missing, "missing_value")
         .when(~F.col("event_name").isin(*EVENT_NAMES), "bad_event_name")
         .when(~F.col("event_type").isin(*EVENT_TYPES), "bad_event_type")
     )
-    return register.withColumn("_rank", F.row_number().over(w)).withColumn("reason", reason).drop("_rank")
+
+
+def quarantine_reason(register: DataFrame) -> DataFrame:
+    """The register with a `reason` column: the first rule that rejects the row,
+    or NULL for a clean row."""
+    solo = F.when(F.col("_id").isNull(), F.col("file_row"))
+    w = Window.partitionBy(F.col("_id"), solo).orderBy(F.col("file_row"))
+    return register.withColumn("_rank", F.row_number().over(w)).withColumn("reason", rejection(F.col("_rank") > 1)).drop("_rank")
 
 
 def quarantine_register(register: DataFrame) -> tuple[DataFrame, DataFrame]:
