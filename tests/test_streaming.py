@@ -132,6 +132,15 @@ def test_rows_of_known_ids_are_quarantined(spark, tmp_path):
     assert sorted((r.file_row, r.reason) for r in bad.collect()) == [(2, "duplicate_id"), (3, "null_id"), (4, "duplicate_id"), (6, "null_id")]
 
 
+@pytest.mark.parametrize("job", [jobs.stream_register_ingest, jobs.stream_approx_daily_visitors])
+def test_seen_ids_are_kept_on_disk(spark, tmp_path, job):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    _split_runs(spark, tmp_path, job, [register_rows()])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "work/checkpoint/offsets/0").read_text()
+    assert spark.conf.get(key, None) == before
+
+
 def test_closed_hours_count_re_sent_rows_once(spark, tmp_path):
     """Made-up events of one venue: e2 is sent again in the same and in the next batch, two
     events have no id, and one event is far too late."""
