@@ -132,7 +132,7 @@ def test_rows_of_known_ids_are_quarantined(spark, tmp_path):
     assert sorted((r.file_row, r.reason) for r in bad.collect()) == [(2, "duplicate_id"), (3, "null_id"), (4, "duplicate_id"), (6, "null_id")]
 
 
-@pytest.mark.parametrize("job", [jobs.stream_register_ingest, jobs.stream_approx_daily_visitors])
+@pytest.mark.parametrize("job", [jobs.stream_register_ingest, jobs.stream_live_occupancy, jobs.stream_approx_daily_visitors])
 def test_seen_ids_are_kept_on_disk(spark, tmp_path, job):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key, None)
