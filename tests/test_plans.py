@@ -39,3 +39,16 @@ def test_running_peak_sorts_time_slices_not_whole_groups(spark):
     plan = _plan(jobs.revolving_allocated_usage(spark, data_dir("sf0.001")))
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert any("_bucket" in e for e in exchanges)
+
+
+def _shuffles(df):
+    """The shuffles that run once `df` has been computed, by what they deal rows out by."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    found = [re.sub(r"#\d+L?", "", line) for line in final.splitlines() if "ReusedExchange" not in line]
+    return re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", "\n".join(found))
+
+
+def test_visits_key_and_place_each_event_once(spark):
+    shuffles = _shuffles(jobs.visit_sessions(spark, data_dir("sf0.001")))
+    assert shuffles == ["user_id, venue_id, _hour", "_id, _solo", "user_id, venue_id"]

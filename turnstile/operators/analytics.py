@@ -220,8 +220,8 @@ def visit_sessions(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS)
     and venue (ordered by time, then file_row), else an open visit.
 
     The next event is looked up within the member's hour at the venue (UTC clock
-    hours); only an hour's last event looks up the first event of the member's
-    next active hour there, so even a heavily shared account is cut into hours.
+    hours). Only the first event of an hour and an enter that ends one are then put in
+    order over all hours, so even a heavily shared account is cut into hours.
     """
     ev = events.filter(
         F.col("user_id").isNotNull()
@@ -234,26 +234,23 @@ def visit_sessions(events: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS)
         "file_row",
         "event_name",
         F.col("event_timestamp").alias("ts"),
-        time_bucket(F.col("event_timestamp"), 3600).alias("_day"),
+        time_bucket(F.col("event_timestamp"), 3600).alias("_hour"),
     )
-    day_w = Window.partitionBy("user_id", "venue_id", "_day").orderBy("ts", "file_row")
-    nxt = ev.withColumn("_next", F.lead(F.struct("ts", "event_name")).over(day_w))
-    firsts = ev.groupBy("user_id", "venue_id", "_day").agg(
-        F.min(F.struct("ts", "file_row", "event_name")).alias("_first")
-    )
-    next_day = Window.partitionBy("user_id", "venue_id").orderBy("_day")
-    carry = firsts.select(
-        "user_id", "venue_id", "_day", F.lead(F.struct(F.col("_first.ts").alias("ts"), F.col("_first.event_name").alias("event_name"))).over(next_day).alias("_carry")
-    )
-    enters = nxt.filter(F.col("event_name") == "enter")
-    inner = enters.filter(F.col("_next").isNotNull())
+    following = F.lead(F.struct("ts", "event_name"))
+    in_hour = Window.partitionBy("user_id", "venue_id", "_hour").orderBy("ts", "file_row")
+    over_hours = Window.partitionBy("user_id", "venue_id").orderBy("ts", "file_row")
+    placed = ev.select("*", following.over(in_hour).alias("_next"), (F.row_number().over(in_hour) == 1).alias("_first"))
+    entered, ends = F.col("event_name") == "enter", F.col("_next").isNull()
     last = (
-        enters.filter(F.col("_next").isNull())
-        .drop("_next")
-        .join(carry, ["user_id", "venue_id", "_day"], "left")
-        .withColumnRenamed("_carry", "_next")
-    )
-    visits = inner.unionByName(last)
+        placed.filter(F.col("_first") | (entered & ends))
+        .select("user_id", "venue_id", "file_row", "event_name", "ts", (entered & ends).alias("_open"))
+        .withColumn("_next", following.over(over_hours))
+        .filter("_open")
+    )
+    columns = ["user_id", "venue_id", "file_row", "ts", "_next"]
+    # Named anew, so that both parts have the same plan up to the hours and share its shuffles.
+    inner = placed.filter(entered & ~ends).select(*(F.col(c).alias(c) for c in columns))
+    visits = inner.unionByName(last.select(*columns))
     leave_at = F.when(F.col("_next.event_name") == "leave", F.col("_next.ts"))
     return visits.select(
         "user_id",
