@@ -52,3 +52,8 @@ def _shuffles(df):
 def test_visits_key_and_place_each_event_once(spark):
     shuffles = _shuffles(jobs.visit_sessions(spark, data_dir("sf0.001")))
     assert shuffles == ["user_id, venue_id, _hour", "_id, _solo", "user_id, venue_id"]
+
+
+def test_presence_deals_each_stay_out_once(spark):
+    shuffles = _shuffles(jobs.simultaneous_presence(spark, data_dir("sf0.001")))
+    assert [s for s in shuffles if s.startswith("user_id, local_date, _hour")] == ["user_id, local_date, _hour"]

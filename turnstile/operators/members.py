@@ -31,7 +31,8 @@ def simultaneous_presence(visits: DataFrame, offset_hours: int = DEFAULT_OFFSET_
     end = F.least(F.col("_to"), (F.col("_hour") + 1) * _HOUR_MICROS)
     turns = F.inline(F.array(F.struct(start.alias("_at"), F.lit(1).alias("_step")), F.struct(end.alias("_at"), F.lit(-1).alias("_step"))))
     keys = ["user_id", "local_date", "_hour"]
-    moments = stays.select(*keys, turns).groupBy(*keys, "_at").agg(F.sum("_step").alias("_step"))
+    # Dealt out by hour once, as whole pieces: the moments are summed and swept where they are.
+    moments = stays.repartition(*keys).select(*keys, turns).groupBy(*keys, "_at").agg(F.sum("_step").alias("_step"))
     hour = Window.partitionBy(*keys).orderBy("_at")
     swept = moments.select(
         *keys, "_at", F.sum("_step").over(hour.rowsBetween(Window.unboundedPreceding, 0)).alias("_venues"), F.lead("_at").over(hour).alias("_until")
