@@ -57,3 +57,8 @@ def test_visits_key_and_place_each_event_once(spark):
 def test_presence_deals_each_stay_out_once(spark):
     shuffles = _shuffles(jobs.simultaneous_presence(spark, data_dir("sf0.001")))
     assert [s for s in shuffles if s.startswith("user_id, local_date, _hour")] == ["user_id, local_date, _hour"]
+
+
+def test_visit_durations_key_and_place_each_event_once(spark):
+    shuffles = _shuffles(jobs.visit_duration_stats(spark, data_dir("sf0.001")))
+    assert shuffles.count("_id, _solo") == shuffles.count("user_id, venue_id, _hour") == 1
