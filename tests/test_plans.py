@@ -62,3 +62,8 @@ def test_presence_deals_each_stay_out_once(spark):
 def test_visit_durations_key_and_place_each_event_once(spark):
     shuffles = _shuffles(jobs.visit_duration_stats(spark, data_dir("sf0.001")))
     assert shuffles.count("_id, _solo") == shuffles.count("user_id, venue_id, _hour") == 1
+
+
+def test_running_peak_deals_pairs_out_once(spark):
+    shuffles = _shuffles(jobs.policy_what_if(spark, data_dir("sf0.001")))
+    assert len([s for s in shuffles if "_bucket" in s]) == 1

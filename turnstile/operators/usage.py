@@ -12,12 +12,11 @@ Pipeline (all DataFrame operations, no Python per row):
    shared policies), the flag and the distribution.
 3. Revolving groups: the peak of the running sum of +1/-1/0, ordered by time and
    then delta (leaves first on ties). To stay safe when one venue-day holds a
-   large share of all events, pairs are first counted per (group, time, delta),
-   which Spark combines before the shuffle, and the group is cut into time
-   slices: each slice is sorted on its own to get its sum and its highest running
-   sum, then the slices of a group (one per `bucket_seconds`) are ordered to get
-   each slice's opening balance, and the peak is max(opening + slice peak). A hot
-   venue-day is spread over as many tasks as it has slices.
+   large share of all events, the group is cut into time slices: each slice is
+   sorted on its own to get its sum and its highest running sum, then the slices
+   of a group (one per `bucket_seconds`) are ordered to get each slice's opening
+   balance, and the peak is max(opening + slice peak). A hot venue-day is spread
+   over as many tasks as it has slices.
 4. Non-revolving groups: exact distinct members among enters. Spark plans the
    distinct count as two aggregations, first on (group, member), so one hot
    group is also spread over many tasks.
@@ -143,39 +142,24 @@ def bucket_summaries(
     and the running sum at the slice start (`_opening`).
 
     Pairs are ordered by `ts` then delta (ascending, i.e. leaves first on ties;
-    `descending_ties=True` puts enters first). Pairs sharing a group, time and
-    delta are first counted together (Spark combines them before the shuffle):
-    inside such a block the running sum moves one step per pair, so its highest
-    value is the block's end for enters, its first pair for leaves and the
-    opening for other events. Each slice's blocks are then sorted on their own,
-    and only the slice summaries (one per slice) are ordered per group.
+    `descending_ties=True` puts enters first). They are dealt out by slice, once, and
+    each slice is sorted on its own; only the slice summaries (one per slice) are
+    ordered per group.
     """
     tie = F.col("delta").desc() if descending_ties else F.col("delta").asc()
     bkeys = [*keys, "_bucket"]
-    blocks = (
-        pairs.withColumn("_bucket", time_bucket(F.col("ts"), bucket_seconds))
-        .groupBy(*bkeys, "ts", "delta")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_step", F.col("_n") * F.col("delta"))
-    )
     in_bucket = Window.partitionBy(*bkeys).orderBy(F.col("ts"), tie).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    end = F.sum("_step").over(in_bucket)
-    block_peak = (
-        F.when(F.col("delta") == 1, F.col("_end"))
-        .when(F.col("delta") == -1, F.col("_end") + F.col("_n") - 1)
-        .otherwise(F.col("_end"))
-    )
     buckets = (
-        blocks.withColumn("_end", end)
-        .withColumn("_block_peak", block_peak)
+        pairs.withColumn("_bucket", time_bucket(F.col("ts"), bucket_seconds))
+        .withColumn("_end", F.sum("delta").over(in_bucket))
         .groupBy(*bkeys)
         .agg(
-            F.sum("_step").alias("_sum"),
-            F.max("_block_peak").alias("_peak"),
-            F.sum(F.when(F.col("delta") == 1, F.col("_n")).otherwise(0)).alias("_enters"),
-            F.sum(F.when(F.col("delta") == -1, F.col("_n")).otherwise(0)).alias("_leaves"),
+            F.sum("delta").alias("_sum"),
+            F.max("_end").alias("_peak"),
+            F.count_if(F.col("delta") == 1).alias("_enters"),
+            F.count_if(F.col("delta") == -1).alias("_leaves"),
         )
     )
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
