@@ -6,7 +6,7 @@ from compare import data_dir
 
 from turnstile.operators import sketches
 from turnstile.operators.staging import first_wins
-from turnstile.plans import jobs
+from turnstile.plans import jobs, refresh
 from turnstile.sources.tables import read_inputs
 
 
@@ -67,3 +67,10 @@ def test_visit_durations_key_and_place_each_event_once(spark):
 def test_running_peak_deals_pairs_out_once(spark):
     shuffles = _shuffles(jobs.policy_what_if(spark, data_dir("sf0.001")))
     assert len([s for s in shuffles if "_bucket" in s]) == 1
+
+
+def test_merge_deals_the_upload_out_once(spark):
+    register = read_inputs(spark, data_dir("sf0.001")).register
+    merged = refresh.new_register_rows(first_wins(register.filter("file_row % 2 = 0")), register)
+    # Once for the stored half, which is keyed here, and once for the merge.
+    assert [s for s in _shuffles(merged) if s.startswith("_id")] == ["_id, _solo"] * 2

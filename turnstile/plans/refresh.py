@@ -294,11 +294,14 @@ def new_register_rows(stored: DataFrame, upload: DataFrame) -> DataFrame:
     """Upload rows an insert-only merge by event id adds: the first row of each
     id not yet stored, and every NULL-id row not yet stored (by file_row), so
     merging the same upload again adds nothing."""
-    fresh = staging.first_wins(upload)
-    known = stored.filter(F.col("_id").isNotNull()).select("_id")
-    with_id = fresh.filter(F.col("_id").isNotNull()).join(known, "_id", "left_anti")
+    # A stored id stands before all rows of the upload with that id, so that one pass by
+    # event id finds both the first row of an id and whether it is stored.
+    place = F.struct(F.lit(1).alias("upload"), F.col("file_row").isNull().alias("unnumbered"), "file_row")
+    known = stored.select("_id", F.struct(F.lit(0).alias("upload"), F.lit(False).alias("unnumbered"), F.lit(None).cast("long").alias("file_row")).alias("_place"))
+    rows = upload.withColumn("_place", place).unionByName(known, allowMissingColumns=True).filter(F.col("_id").isNotNull())
+    with_id = staging.first_wins(rows, order="_place").filter("_place.upload = 1").drop("_place")
     seen_null = stored.filter(F.col("_id").isNull()).select("file_row")
-    without_id = fresh.filter(F.col("_id").isNull()).join(seen_null, "file_row", "left_anti")
+    without_id = upload.filter(F.col("_id").isNull()).join(seen_null, "file_row", "left_anti")
     return with_id.unionByName(without_id).select(*stored.columns)
 
 
